@@ -4,8 +4,8 @@
 count as one value), in arrival order. A plain ``row_number()`` over ``partitionBy(key)`` would
 sort every copy of a key in one task; a key holding a third of the table would then stall the
 job. Instead the rows are numbered inside each (key, file block), blocks being bounded slices of
-a file, and each block's offset is the number of rows of that key in earlier blocks. The offsets
-come from per-block counts, which are pre-aggregated map-side and hold one row per key and block.
+a file, and each block's offset is the number of rows of that key in earlier blocks, computed
+from one row per key and block.
 """
 
 from __future__ import annotations
@@ -27,24 +27,30 @@ def null_safe_key(col: Column, prefix: str) -> list[Column]:
 
 
 def with_occurrence(df: DataFrame, key: str, out: str = OCCURRENCE) -> DataFrame:
-    """Add ``out``: the row's position among rows with the same ``key`` in arrival order."""
+    """Add ``out``: the row's position among rows with the same ``key`` in arrival order.
+
+    One shuffle of the table by (key, file, block) numbers rows inside each block and counts the
+    block's rows. Only one row per (key, block) then travels to a second, narrow shuffle by key
+    that turns counts into offsets; joining the offsets back on (key, file, block) reuses the
+    first shuffle's partitioning, so the table itself moves once.
+    """
     kv, kn = "_occ_k_v", "_occ_k_n"
     base = df.select("*", *null_safe_key(F.col(key), "_occ_k"))
     block = [kv, kn, SOURCE_FILE, SOURCE_BLOCK]
-    local = base.withColumn(
-        "_occ_local", F.row_number().over(Window.partitionBy(*block).orderBy(SOURCE_POS))
-    )
-    counts = base.groupBy(*block).agg(F.count(F.lit(1)).alias("_occ_n"))
+    in_block = Window.partitionBy(*block)
+    numbered = base.withColumn(
+        "_occ_local", F.row_number().over(in_block.orderBy(SOURCE_POS))
+    ).withColumn("_occ_n", F.count(F.lit(1)).over(in_block))
     earlier = Window.partitionBy(kv, kn).orderBy(SOURCE_FILE, SOURCE_BLOCK).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = counts.select(
+    offsets = numbered.where(F.col("_occ_local") == 1).select(
         *block, F.coalesce(F.sum("_occ_n").over(earlier), F.lit(0)).alias("_occ_off")
     )
-    numbered = local.join(offsets, block, "inner")
-    return numbered.withColumn(
+    joined = numbered.join(offsets, block, "inner")
+    return joined.withColumn(
         out, (F.col("_occ_off") + F.col("_occ_local")).cast("long")
-    ).drop(kv, kn, "_occ_local", "_occ_off")
+    ).drop(kv, kn, "_occ_local", "_occ_n", "_occ_off")
 
 
 def row_identity(df: DataFrame, dataset: str, key: str, occurrence: str = OCCURRENCE) -> DataFrame:

@@ -16,8 +16,8 @@ from coverledger.functions.dates import parse_date
 from coverledger.functions.money import is_missing_number
 from coverledger.operators.identity import OCCURRENCE, row_identity, with_occurrence
 from coverledger.operators.membership import keep_with_parent
-from coverledger.plans.audit import CLEANING_STEPS, REASON, audit_inputs, audit_table
-from coverledger.schemas import INPUT_ORDER, INPUTS
+from coverledger.plans.audit import CLEANING_STEPS, REASON, audit_inputs
+from coverledger.schemas import INPUT_ORDER, INPUTS, ORDER_COLUMNS
 from coverledger.sources.inputs import data_columns
 
 
@@ -35,6 +35,18 @@ def dedup_first(numbered: DataFrame) -> DataFrame:
     return numbered.where(F.col(OCCURRENCE) == 1)
 
 
+def first_rows(raw: DataFrame, key: str) -> DataFrame:
+    """The first row in arrival order of each key, as one aggregation.
+
+    ``min_by`` over the arrival order keeps the earliest copy; the aggregation combines copies
+    map-side before the shuffle, so a key with millions of copies sends one row per task.
+    """
+    cols = data_columns(raw)
+    order = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
+    row = F.struct(*[F.col(c) for c in cols])
+    return raw.groupBy(key).agg(F.min_by(row, order).alias("_first")).select("_first.*")
+
+
 def drop_orphans(child: DataFrame, policies: DataFrame) -> DataFrame:
     """Children whose policy_id occurs among the policies (NULL only if a policy id is NULL)."""
     return keep_with_parent(child, "policy_id", policies, "policy_id")
@@ -107,14 +119,27 @@ def cleaned_from_audit(audited: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def clean_tables(raw: dict[str, DataFrame], audited: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """The four cleaned tables, original columns and text."""
-    audited = audited or {
-        "policies": audit_table("policies", raw["policies"], with_agent_flag=False),
-        "endorsements": audit_table("endorsements", raw["endorsements"], policies=raw["policies"]),
-        "payments": audit_table("payments", raw["payments"], policies=raw["policies"]),
-        "agents": audit_table("agents", raw["agents"]),
-    }
-    return {t: cleaned_from_audit(audited[t], data_columns(raw[t])) for t in INPUT_ORDER}
+    """The four cleaned tables, original columns and text, steps applied in order.
+
+    With ``audited`` rows at hand (the raw-layer job has them), the kept rows are read off the
+    audit; otherwise each table is deduplicated by one aggregation and filtered.
+    """
+    if audited is not None:
+        return {t: cleaned_from_audit(audited[t], data_columns(raw[t])) for t in INPUT_ORDER}
+    policies = first_rows(raw["policies"], "policy_id")
+    policies = keep_non_negative(policies, "written_premium")
+    policies = drop_missing_dates(policies, INPUTS["policies"].date_columns)
+    policies = drop_invalid_dates(policies, INPUTS["policies"].date_columns)
+    policies = keep_date_order(policies)
+    out = {"policies": policies}
+    for t in ("endorsements", "payments"):
+        df = drop_orphans(first_rows(raw[t], INPUTS[t].key), raw["policies"])
+        if t == "payments":
+            df = keep_non_negative(df, "amount")
+        df = drop_missing_dates(df, INPUTS[t].date_columns)
+        out[t] = drop_invalid_dates(df, INPUTS[t].date_columns)
+    out["agents"] = first_rows(raw["agents"], "agent_id")
+    return {t: out[t] for t in INPUT_ORDER}
 
 
 def kept_identities(audited: dict[str, DataFrame]) -> DataFrame:
