@@ -125,6 +125,23 @@ def audit_table(
     return df.withColumn(REASON, reason_column(table, df))
 
 
+def flag_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Uncleaned rows with reference flags and parsed dates, without occurrence numbers.
+
+    Enough for the quality report, whose uniqueness checks count distinct keys instead.
+    """
+    out = {}
+    for table in ("policies", "endorsements", "payments", "agents"):
+        spec = INPUTS[table]
+        df = raw[table]
+        if spec.parent_column:
+            df = with_parent_flag(df, spec.parent_column, raw["policies"], "policy_id", HAS_POLICY)
+        if table == "policies":
+            df = with_parent_flag(df, "agent_id", raw["agents"], "agent_id", AGENT_KNOWN)
+        out[table] = _with_parsed_dates(df, spec.date_columns)
+    return out
+
+
 def audit_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Classified rows of all four inputs."""
     return {

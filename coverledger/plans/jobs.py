@@ -19,13 +19,12 @@ import logging
 import os
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.plans import models as M
-from coverledger.plans.audit import audit_inputs
-from coverledger.plans.cleaning import cleaned_from_audit
+from coverledger.plans.audit import flag_inputs
+from coverledger.plans.cleaning import clean_tables
 from coverledger.plans.quality import (
     constraint_not_null_count,
     constraint_relationships,
@@ -34,7 +33,7 @@ from coverledger.plans.quality import (
 )
 from coverledger.schemas import INPUT_ORDER, MODEL_NAMES
 from coverledger.sources.csv import write_csv
-from coverledger.sources.inputs import data_columns, load_inputs
+from coverledger.sources.inputs import load_inputs
 from coverledger.sources.tables import TableStore, new_run_id
 
 log = logging.getLogger(__name__)
@@ -62,23 +61,22 @@ def run_raw_layer(
     run_id: str | None = None,
     on_written: Hook = _noop,
 ) -> DataFrame:
-    """Audit, clean and store the four inputs; returns the stored quality report."""
+    """Audit, clean and store the four inputs; returns the stored quality report.
+
+    The report counts flags over the uncleaned rows (one aggregation per table); the cleaned
+    tables come from one first-row aggregation per table plus row filters. Neither needs the
+    rows numbered, so each input is shuffled once per output.
+    """
     run_id = run_id or new_run_id()
-    audited = audit_inputs(raw)
-    for df in audited.values():
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        paths = {}
-        report = quality_report(audited, as_of)
-        paths[REPORT_TABLE] = store.write(REPORT_TABLE, report, run_id)
-        on_written(REPORT_TABLE, paths[REPORT_TABLE])
-        for t in INPUT_ORDER:
-            name = RAW_PREFIX + t
-            paths[name] = store.write(name, cleaned_from_audit(audited[t], data_columns(raw[t])), run_id)
-            on_written(name, paths[name])
-    finally:
-        for df in audited.values():
-            df.unpersist()
+    paths = {}
+    report = quality_report(flag_inputs(raw), as_of)
+    paths[REPORT_TABLE] = store.write(REPORT_TABLE, report, run_id)
+    on_written(REPORT_TABLE, paths[REPORT_TABLE])
+    cleaned = clean_tables(raw)
+    for t in INPUT_ORDER:
+        name = RAW_PREFIX + t
+        paths[name] = store.write(name, cleaned[t], run_id)
+        on_written(name, paths[name])
     stored_report = spark.read.parquet(paths[REPORT_TABLE])
     csv_dir = os.path.join(store.root, REPORT_CSV_FOLDER, run_id)
     write_csv(stored_report.repartition(1).sortWithinPartitions("seq").drop("seq"), csv_dir)

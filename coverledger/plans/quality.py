@@ -2,7 +2,7 @@
 
 The five checks mirror the upstream check functions: each returns one row
 ``(dataset, check, failed_rows, total_rows)`` and never raises. ``quality_report`` runs all
-thirteen in their fixed order with one aggregation per table over the audited rows.
+thirteen in their fixed order with one aggregation per table over flagged uncleaned rows.
 """
 
 from __future__ import annotations
@@ -153,7 +153,7 @@ def report_plan(columns: dict[str, list[str]]) -> list[tuple[str, str, str]]:
 
 
 def check_flags(table: str, audited: DataFrame, as_of=None) -> dict[str, Column]:
-    """Per-row failure flag of every check that runs on ``table``."""
+    """Per-row failure flag of every check that runs on ``table``; "dup" needs numbered rows."""
     flags: dict[str, Column] = {"dup": F.col(OCCURRENCE) > 1}
     if table in ("endorsements", "payments"):
         flags["orphan"] = ~F.col(HAS_POLICY)
@@ -175,18 +175,30 @@ def check_flags(table: str, audited: DataFrame, as_of=None) -> dict[str, Column]
     return flags
 
 
+KEYS = {"policies": "policy_id", "endorsements": "endorsement_id", "payments": "payment_id"}
+
+
+def _failed_count(table: str, flag: str, flags: dict[str, Column], numbered: bool) -> Column:
+    if flag == "dup" and not numbered:
+        return F.count(F.lit(1)) - F.count_distinct(F.struct(F.col(KEYS[table])))
+    return F.count_if(flags[flag])
+
+
 def quality_report(audited: dict[str, DataFrame], as_of=None) -> DataFrame:
     """The thirteen checks in report order, one aggregation per table.
 
+    ``audited`` holds per-table rows from ``audit_inputs`` (numbered) or ``flag_inputs`` (not
+    numbered: uniqueness is then total rows minus distinct keys, which is cheaper).
     Columns: seq (1-based position), dataset, check, failed_rows, total_rows.
     """
     plan = report_plan({t: df.columns for t, df in audited.items()})
     frames = []
     for table in ("policies", "endorsements", "payments"):
         entries = [(seq, label, flag) for seq, (ds, label, flag) in enumerate(plan, 1) if ds == table]
+        numbered = OCCURRENCE in audited[table].columns
         flags = check_flags(table, audited[table], as_of)
         aggs = [F.count(F.lit(1)).alias("_total")] + [
-            F.count_if(flags[flag]).alias(f"_f{seq}") for seq, _, flag in entries
+            _failed_count(table, flag, flags, numbered).alias(f"_f{seq}") for seq, _, flag in entries
         ]
         counted = audited[table].agg(*aggs)
         rows = F.array(*[

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from coverledger.plans import cleaning as C
 from coverledger.plans import quality as Q
 from coverledger.plans import reports as R
-from coverledger.plans.audit import audit_inputs
+from coverledger.plans.audit import audit_inputs, flag_inputs
 from coverledger.plans.jobs import (
     REPORT_CSV_FOLDER,
     REPORT_TABLE,
@@ -183,7 +183,7 @@ def dq_date_logic(spark, data_dir):
 
 
 def dq_summary(spark, data_dir, as_of=None):
-    return Q.quality_report(audit_inputs(inputs(spark, data_dir)), as_of)
+    return Q.quality_report(flag_inputs(inputs(spark, data_dir)), as_of)
 
 
 def dq_failure_detail(spark, data_dir, as_of=None):
@@ -389,7 +389,7 @@ def warehouse_roundtrip(spark, data_dir):
 
 def dq_report_csv(spark, data_dir, as_of=None):
     """Write the quality report as one headed CSV in check order and read it back with seq."""
-    report = Q.quality_report(audit_inputs(inputs(spark, data_dir)), as_of)
+    report = Q.quality_report(flag_inputs(inputs(spark, data_dir)), as_of)
     folder = os.path.join(fresh_work_dir(spark, "dq_report"), REPORT_CSV_FOLDER)
     write_csv(report.repartition(1).sortWithinPartitions("seq").drop("seq"), folder, single_file=True)
     back = read_csv(spark, folder, "dataset string, check string, failed_rows bigint, total_rows bigint")
