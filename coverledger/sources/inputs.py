@@ -20,8 +20,10 @@ from coverledger.schemas import INPUT_ORDER, INPUTS, ORDER_COLUMNS, SOURCE_BLOCK
 # bounds the rows of a hot key that one task sorts.
 DEFAULT_BLOCK_ROWS = 1 << 20
 
-# Text that means "no value" in delivered CSV files.
-NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
+# Text that means "no value" in delivered CSV files; an unquoted empty field does too, while a
+# quoted "" stays the empty string.
+NULL_TOKENS = ("NA", "N/A", "NULL", "null", "NaN", "None")
+NO_FIELD = "\u0000"
 
 
 class MissingColumnsError(ValueError):
@@ -76,12 +78,15 @@ def read_csv_input(
     """Read one headed CSV input with declared types.
 
     Columns bind by header name in any order; doubled quotes inside quoted fields are kept as one
-    quote; leading and trailing spaces survive; the NULL_TOKENS become NULL. A non-numeric value
+    quote; leading and trailing spaces survive; unquoted empty fields and the NULL_TOKENS become
+    NULL, a quoted "" stays empty text. A non-numeric value
     in a numeric column fails the job (ANSI cast). ``multi_line`` allows line breaks inside quoted
     fields, at the price of reading each file in one task.
     """
     raw = (
         spark.read.option("header", "true")
+        .option("nullValue", NO_FIELD)
+        .option("emptyValue", "")
         .option("escape", '"')
         .option("inferSchema", "false")
         .option("ignoreLeadingWhiteSpace", "false")
