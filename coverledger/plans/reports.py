@@ -297,3 +297,28 @@ def approx_paying_policies_by_month(stg_pay: DataFrame, rsd: float = 0.004) -> D
         F.count(F.lit(1)).cast("long").alias("payments"),
         F.approx_count_distinct("policy_id", rsd).cast("double").alias("paying_policies"),
     )
+
+
+def policy_status_by_line(mart: DataFrame) -> DataFrame:
+    """Policies and net written premium per (line_of_business, status); NULLs form groups."""
+    return mart.groupBy("line_of_business", "status").agg(
+        F.count(F.lit(1)).cast("long").alias("policies"),
+        total(F.col("net_written_premium")).alias("net_written_premium"),
+    )
+
+
+def agent_policy_counts(mart: DataFrame) -> DataFrame:
+    """Per agent id: policies, distinct lines of business and net written premium."""
+    return mart.groupBy("agent_id").agg(
+        F.count(F.lit(1)).cast("long").alias("policies"),
+        F.count_distinct("line_of_business").cast("long").alias("lines"),
+        total(F.col("net_written_premium")).alias("net_written_premium"),
+    )
+
+
+def payment_method_by_month(stg_pay: DataFrame) -> DataFrame:
+    """Payment count and cash per canonical payment method and 'yyyy-MM' payment month."""
+    return stg_pay.groupBy(month_label(F.col("payment_date")).alias("month"), "payment_method").agg(
+        F.count(F.lit(1)).cast("long").alias("payments"),
+        total(F.col("amount")).alias("total_amount"),
+    )

@@ -350,6 +350,18 @@ def approx_paying_policies_by_month(spark, data_dir):
     return R.approx_paying_policies_by_month(models(spark, data_dir)["stg_payments"])
 
 
+def policy_status_by_line(spark, data_dir):
+    return R.policy_status_by_line(mart(spark, data_dir))
+
+
+def agent_policy_counts(spark, data_dir):
+    return R.agent_policy_counts(mart(spark, data_dir))
+
+
+def payment_method_by_month(spark, data_dir):
+    return R.payment_method_by_month(models(spark, data_dir)["stg_payments"])
+
+
 # Jobs and stored tables.
 
 def raw_layer_build(spark, data_dir, as_of=None):

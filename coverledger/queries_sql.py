@@ -475,6 +475,21 @@ WAREHOUSE_ROUNDTRIP_SQL = _q(
     "UNION ALL SELECT 'f_policy_metrics', CAST(count(*) AS BIGINT) FROM f_policy_metrics"
 )
 
+POLICY_STATUS_BY_LINE_SQL = _q(
+    "SELECT line_of_business, status, CAST(count(*) AS BIGINT) AS policies, "
+    "CAST(sum(net_written_premium) AS DECIMAL(38,2)) AS net_written_premium FROM f_policy_metrics GROUP BY 1, 2"
+)
+
+AGENT_POLICY_COUNTS_SQL = _q(
+    "SELECT agent_id, CAST(count(*) AS BIGINT) AS policies, CAST(count(DISTINCT line_of_business) AS BIGINT) AS lines, "
+    "CAST(sum(net_written_premium) AS DECIMAL(38,2)) AS net_written_premium FROM f_policy_metrics GROUP BY agent_id"
+)
+
+PAYMENT_METHOD_BY_MONTH_SQL = _q(
+    "SELECT strftime(payment_date, '%Y-%m') AS month, payment_method, CAST(count(*) AS BIGINT) AS payments, "
+    "CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount FROM stg_payments GROUP BY 1, 2"
+)
+
 RAW_LAYER_BUILD_SQL = DQ_SUMMARY_SQL
 DQ_REPORT_CSV_SQL = DQ_SUMMARY_SQL
 WAREHOUSE_BUILD_SQL = F_POLICY_METRICS_SQL
