@@ -126,20 +126,34 @@ def clean_tables(raw: dict[str, DataFrame], audited: dict[str, DataFrame] | None
     """
     if audited is not None:
         return {t: cleaned_from_audit(audited[t], data_columns(raw[t])) for t in INPUT_ORDER}
-    policies = first_rows(raw["policies"], "policy_id")
-    policies = keep_non_negative(policies, "written_premium")
-    policies = drop_missing_dates(policies, INPUTS["policies"].date_columns)
-    policies = drop_invalid_dates(policies, INPUTS["policies"].date_columns)
-    policies = keep_date_order(policies)
-    out = {"policies": policies}
-    for t in ("endorsements", "payments"):
-        df = drop_orphans(first_rows(raw[t], INPUTS[t].key), raw["policies"])
-        if t == "payments":
-            df = keep_non_negative(df, "amount")
-        df = drop_missing_dates(df, INPUTS[t].date_columns)
-        out[t] = drop_invalid_dates(df, INPUTS[t].date_columns)
-    out["agents"] = first_rows(raw["agents"], "agent_id")
-    return {t: out[t] for t in INPUT_ORDER}
+    out = {}
+    for t in INPUT_ORDER:
+        spec = INPUTS[t]
+        df = first_rows(raw[t], spec.key)
+        if spec.parent_column:
+            df = drop_orphans(df, raw["policies"])
+        keep = row_rules(t, df)
+        out[t] = df.where(keep) if keep is not None else df
+    return out
+
+
+def row_rules(table: str, df: DataFrame):
+    """The cleaning rules after dedup and orphans, as one predicate (None for agents)."""
+    spec = INPUTS[table]
+    conds = []
+    if spec.money_column and spec.money_column in df.columns:
+        m = F.col(spec.money_column)
+        conds.append(~is_missing_number(m) & (m >= 0))
+    conds += [F.col(c).isNotNull() for c in spec.date_columns]
+    conds += [parse_date(F.col(c)).isNotNull() for c in spec.date_columns]
+    if table == "policies":
+        conds.append(parse_date(F.col("inception_date")) < parse_date(F.col("expiration_date")))
+    if not conds:
+        return None
+    keep = conds[0]
+    for c in conds[1:]:
+        keep = keep & c
+    return keep
 
 
 def kept_identities(audited: dict[str, DataFrame]) -> DataFrame:

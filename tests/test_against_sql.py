@@ -67,3 +67,20 @@ def test_approximate_quantiles_within_one_percent(spark, data_root):
             exact = values[max(0, math.ceil(q * n) - 1)]
             est = getattr(got[line], field)
             assert (est == exact) if exact == 0 else abs(est - exact) <= 0.01 * abs(exact)
+
+
+def test_both_cleaning_paths_agree_on_odd_rows(spark, data_root):
+    from coverledger.plans import cleaning as C
+    from coverledger.plans.audit import audit_inputs
+    from coverledger.sources.inputs import load_inputs
+
+    data_dir = os.path.join(data_root, "odd")
+    if not os.path.isdir(data_dir):
+        data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    raw = load_inputs(spark, data_dir)
+    by_aggregation = C.clean_tables(raw)
+    by_audit = C.clean_tables(raw, audit_inputs(raw))
+    for t in raw:
+        a, b = by_aggregation[t], by_audit[t]
+        assert a.columns == b.columns
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
