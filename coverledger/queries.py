@@ -27,7 +27,7 @@ from coverledger.plans.jobs import (
 )
 from coverledger.plans.models import build_models
 from coverledger.schemas import INPUT_ORDER, MODEL_NAMES
-from coverledger.session import fresh_work_dir
+from coverledger.session import apply_runtime_conf, fresh_work_dir
 from coverledger.sources.csv import export_folder, read_csv, write_csv
 from coverledger.sources.inputs import load_inputs
 from coverledger.sources.tables import TableStore, replace_tables
@@ -41,6 +41,7 @@ FILTER_LINE = "CP"
 
 
 def inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    apply_runtime_conf(spark)
     return load_inputs(spark, data_dir)
 
 

@@ -22,10 +22,23 @@ BASE_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# SQL settings the query entry points set on any session they are given: correctness (ANSI
+# casts fail on bad numbers) and run-time re-planning of joins and skew.
+RUNTIME_CONF = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
 
 def build_session(
     app_name: str = "coverledger",
@@ -47,12 +60,21 @@ def build_session(
 
 
 def apply_runtime_conf(spark: SparkSession) -> None:
-    """Set the SQL settings of BASE_CONF on an existing session (those that are runtime-settable)."""
-    for key, value in BASE_CONF.items():
-        if key.startswith("spark.sql.") and not key.startswith("spark.sql.files."):
+    """Set RUNTIME_CONF on an existing session."""
+    for key, value in RUNTIME_CONF.items():
+        if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Initial shuffle partitions so that each holds about ``target_bytes`` of input.
+
+    AQE coalesces small partitions after each stage, so starting high is cheap; for 100 TB of
+    input this gives about 400,000, which should be capped by the cluster's total cores times 3-4.
+    """
+    return max(1, -(-input_bytes // target_bytes))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
