@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverledger.plans import cleaning as C
@@ -26,6 +26,7 @@ from coverledger.plans.jobs import (
     run_warehouse,
 )
 from coverledger.plans.models import build_models
+from coverledger.plans.models import collected_per_policy as per_policy_collected
 from coverledger.schemas import INPUT_ORDER, MODEL_NAMES
 from coverledger.session import apply_runtime_conf, fresh_work_dir
 from coverledger.sources.csv import export_folder, read_csv, write_csv
@@ -148,9 +149,7 @@ def policy_premium_transactions(spark, data_dir):
 
 
 def collected_per_policy(spark, data_dir):
-    from coverledger.plans.models import collected_per_policy as per_policy
-
-    return per_policy(models(spark, data_dir)["stg_payments"])
+    return per_policy_collected(models(spark, data_dir)["stg_payments"])
 
 
 def policy_cash_collections(spark, data_dir):
@@ -413,8 +412,6 @@ def dq_report_csv(spark, data_dir, as_of=None):
 
 
 def _file_order():
-    from pyspark.sql import Window
-
     return Window.orderBy(F.monotonically_increasing_id())
 
 

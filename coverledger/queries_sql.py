@@ -4,7 +4,7 @@ Each constant is one SELECT over the four uncleaned inputs registered as views n
 ``policies``, ``endorsements``, ``payments`` and ``agents``. They restate every rule directly
 (file order from ``row_number() OVER ()`` of each view, a per-key window for occurrence, CASE
 chains for the reasons) so tests can compare the Spark plans against an independent statement.
-``TODAY`` stands for the as-of day; the statements use ``current_date``.
+The as-of day of the date checks is ``current_date``, as in the queries' default.
 """
 
 from __future__ import annotations

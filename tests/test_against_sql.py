@@ -1,9 +1,10 @@
 """Every query with a DuckDB statement returns the same rows as that statement."""
 
+import math
 import os
 
 import pytest
-from compare import compare
+from compare import compare, duckdb_rows
 
 from coverledger import queries, queries_sql
 
@@ -40,7 +41,7 @@ def test_query_matches_statement_on_odd_rows(spark, data_root, name):
 def test_approximate_distinct_within_two_percent(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     got = {r.month: (r.payments, r.paying_policies) for r in queries.approx_paying_policies_by_month(spark, data_dir).collect()}
-    cols, rows = __import__("compare").duckdb_rows(
+    cols, rows = duckdb_rows(
         data_dir,
         queries_sql._q("SELECT strftime(payment_date, '%Y-%m') AS month, count(*) AS n, count(DISTINCT policy_id) AS d "
                        "FROM stg_payments GROUP BY 1"),
@@ -55,11 +56,9 @@ def test_approximate_distinct_within_two_percent(spark, data_root):
 def test_approximate_quantiles_within_one_percent(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     got = {r.line_of_business: r for r in queries.premium_quantiles_by_line(spark, data_dir).collect()}
-    cols, rows = __import__("compare").duckdb_rows(
+    cols, rows = duckdb_rows(
         data_dir, queries_sql._q("SELECT line_of_business, list(CAST(net_written_premium AS DOUBLE) ORDER BY net_written_premium) FROM f_policy_metrics GROUP BY 1")
     )
-    import math
-
     for line, values in rows:
         n = len(values)
         assert got[line].policies == n
