@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
+BUCKET = "_bucket"
 
 
 def new_run_id() -> str:
@@ -45,9 +46,26 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def commit(self, run_id: str, tables: dict[str, str]) -> None:
-        """Publish the given table versions together."""
-        rows = [(run_id, name, path) for name, path in sorted(tables.items())]
+    def write_bucketed(self, name: str, df: DataFrame, run_id: str, key: str, buckets: int) -> dict[int, str]:
+        """Write one version split into ``buckets`` folders by a hash of ``key``.
+
+        Returns the folder of every bucket that received rows. A later version may reuse the
+        folders of buckets it does not change (see ``commit``).
+        """
+        root = self.table_path(name, run_id)
+        df.withColumn(BUCKET, bucket_of(F.col(key), buckets)).write.mode("overwrite").partitionBy(
+            BUCKET
+        ).parquet(root)
+        written = self.spark.read.parquet(root).inputFiles()
+        folders = {os.path.dirname(f) for f in written}
+        return {int(d.rsplit(f"{BUCKET}=", 1)[1]): d for d in folders}
+
+    def commit(self, run_id: str, tables: dict[str, str | list[str]]) -> None:
+        """Publish the given table versions together; a table may consist of several folders."""
+        rows = []
+        for name, paths in sorted(tables.items()):
+            for path in [paths] if isinstance(paths, str) else sorted(paths):
+                rows.append((run_id, name, path))
         record = self.spark.createDataFrame(rows, "run_id string, table_name string, path string")
         record.coalesce(1).write.mode("overwrite").json(os.path.join(self.root, COMMITS, run_id))
 
@@ -59,30 +77,42 @@ class TableStore:
         except AnalysisException:
             return self.spark.createDataFrame([], "run_id string, table_name string, path string")
 
+    def current_paths(self) -> dict[str, list[str]]:
+        """Folders of every table name, from the latest commit naming it."""
+        rows = self.commits().collect()
+        latest: dict[str, str] = {}
+        for r in rows:
+            if r["run_id"] > latest.get(r["table_name"], ""):
+                latest[r["table_name"]] = r["run_id"]
+        out: dict[str, list[str]] = {}
+        for r in rows:
+            if r["run_id"] == latest[r["table_name"]]:
+                out.setdefault(r["table_name"], []).append(r["path"])
+        return {k: sorted(v) for k, v in out.items()}
+
     def current(self) -> dict[str, str]:
-        """Committed path of every table name, from the latest commit naming it."""
-        latest = (
-            self.commits()
-            .groupBy("table_name")
-            .agg(F.max_by("path", "run_id").alias("path"))
-            .collect()
-        )
-        return {r["table_name"]: r["path"] for r in latest}
+        """Committed folder of every single-folder table (the first folder of split ones)."""
+        return {k: v[0] for k, v in self.current_paths().items()}
 
     def read(self, name: str) -> DataFrame:
-        paths = self.current()
+        paths = self.current_paths()
         if name not in paths:
             raise KeyError(f"no committed table {name!r} under {self.root}")
-        return self.spark.read.parquet(paths[name])
+        return self.spark.read.parquet(*paths[name])
 
     def register(self, names: list[str] | None = None) -> dict[str, str]:
         """Make committed tables readable by name and from SQL text in this session."""
-        paths = self.current()
-        for name, path in paths.items():
+        paths = self.current_paths()
+        for name in paths:
             if names is not None and name not in names:
                 continue
-            self.spark.read.parquet(path).createOrReplaceTempView(name)
-        return paths
+            self.read(name).createOrReplaceTempView(name)
+        return {k: v[0] for k, v in paths.items()}
+
+
+def bucket_of(key, buckets: int):
+    """Bucket number of a key: a 64-bit hash modulo ``buckets`` (NULL keys share one bucket)."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 def replace_tables(store: TableStore, tables: dict[str, DataFrame], run_id: str | None = None) -> dict[str, str]:
