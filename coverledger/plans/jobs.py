@@ -39,6 +39,7 @@ from coverledger.sources.tables import TableStore, new_run_id
 log = logging.getLogger(__name__)
 
 REPORT_TABLE = "quality_report"
+CONSTRAINT_TABLE = "constraint_results"
 RAW_PREFIX = "raw_"
 REPORT_CSV_FOLDER = "reports"
 
@@ -122,7 +123,11 @@ def run_warehouse(
     strict: bool = False,
     on_written: Hook = _noop,
 ) -> DataFrame:
-    """Build and store the seven models from the stored cleaned tables; returns the mart."""
+    """Build and store the seven models from the stored cleaned tables; returns the mart.
+
+    The constraint tests' failing-row counts are stored beside the models as
+    ``constraint_results``; failures are logged, and raised only when ``strict``.
+    """
     run_id = run_id or new_run_id()
     cleaned = read_cleaned(store)
     paths: dict[str, str] = {}
@@ -141,6 +146,8 @@ def run_warehouse(
     mart = materialize("f_policy_metrics", M.f_policy_metrics(ppt, sa, spay))
 
     results = constraint_results({"stg_policies": sp, "stg_endorsements": se, "stg_payments": spay, "stg_agents": sa})
+    paths[CONSTRAINT_TABLE] = store.write(CONSTRAINT_TABLE, results, run_id)
+    results = spark.read.parquet(paths[CONSTRAINT_TABLE])
     failing = [r.asDict() for r in results.where(F.col("failing_rows") > 0).collect()]
     if failing:
         log.warning("constraint tests failing on staged tables: %s", failing)
