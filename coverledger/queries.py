@@ -67,26 +67,32 @@ def browser_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cleaning.
 
 def clean_dedup(spark, data_dir):
+    """Rows kept by deduplication alone: the first copy of each id in all four inputs."""
     return C.single_step(inputs(spark, data_dir), "dedup")
 
 
 def clean_orphans(spark, data_dir):
+    """Endorsement and payment rows whose policy id names a delivered policy."""
     return C.single_step(inputs(spark, data_dir), "orphans")
 
 
 def clean_non_negative(spark, data_dir):
+    """Policies with a premium and payments with an amount of zero or more."""
     return C.single_step(inputs(spark, data_dir), "non_negative")
 
 
 def clean_missing_dates(spark, data_dir):
+    """Rows with none of their date columns missing."""
     return C.single_step(inputs(spark, data_dir), "missing_dates")
 
 
 def clean_invalid_dates(spark, data_dir):
+    """Rows whose date texts all parse as real yyyy-MM-dd days."""
     return C.single_step(inputs(spark, data_dir), "invalid_dates")
 
 
 def clean_date_order(spark, data_dir):
+    """Policies whose inception day is strictly before their expiration day."""
     return C.single_step(inputs(spark, data_dir), "date_order")
 
 
@@ -119,70 +125,86 @@ def clean_rejects_quarantine(spark, data_dir):
 
 
 def clean_step_counts(spark, data_dir):
+    """Rows entering and leaving each cleaning step, per table."""
     return C.step_counts(audit_inputs(inputs(spark, data_dir)))
 
 
 # Models.
 
 def stg_policies(spark, data_dir):
+    """Staged policies: parsed dates, upper-cased line and status, premium in cents."""
     return models(spark, data_dir)["stg_policies"]
 
 
 def stg_endorsements(spark, data_dir):
+    """Staged endorsements: delta in cents, parsed date, upper-cased type."""
     return models(spark, data_dir)["stg_endorsements"]
 
 
 def stg_payments(spark, data_dir):
+    """Staged payments: parsed date, amount in cents, canonical payment method."""
     return models(spark, data_dir)["stg_payments"]
 
 
 def stg_agents(spark, data_dir):
+    """Staged agents: whole basis points and the rate as a fraction."""
     return models(spark, data_dir)["stg_agents"]
 
 
 def endorsement_deltas(spark, data_dir):
+    """Endorsement delta sums per policy, per known type and in total."""
     return models(spark, data_dir)["endorsement_deltas"]
 
 
 def policy_premium_transactions(spark, data_dir):
+    """Every staged policy with base premium and zero-filled endorsement sums."""
     return models(spark, data_dir)["policy_premium_transactions"]
 
 
 def collected_per_policy(spark, data_dir):
+    """Total staged payment amount per policy."""
     return per_policy_collected(models(spark, data_dir)["stg_payments"])
 
 
 def policy_cash_collections(spark, data_dir):
+    """Cash received per policy and payment day."""
     return models(spark, data_dir)["policy_cash_collections"]
 
 
 def f_policy_metrics(spark, data_dir):
+    """The policy mart: net written premium, collected premium and agent name."""
     return mart(spark, data_dir)
 
 
 # Quality checks.
 
 def dq_unique(spark, data_dir):
+    """Surplus rows per id in the uncleaned policies, endorsements and payments."""
     return Q.unique_checks(inputs(spark, data_dir))
 
 
 def dq_non_negative(spark, data_dir):
+    """Negative premiums and payment amounts in the uncleaned inputs."""
     return Q.non_negative_checks(inputs(spark, data_dir))
 
 
 def dq_foreign_key(spark, data_dir):
+    """Child rows whose reference matches no parent id."""
     return Q.foreign_key_checks(inputs(spark, data_dir))
 
 
 def dq_valid_dates(spark, data_dir, as_of=None):
+    """Missing, unparseable and implausible dates in the uncleaned inputs."""
     return Q.valid_date_checks(inputs(spark, data_dir), as_of)
 
 
 def dq_date_logic(spark, data_dir):
+    """Uncleaned policies whose expiration precedes their inception."""
     return Q.date_logic_checks(inputs(spark, data_dir))
 
 
 def dq_summary(spark, data_dir, as_of=None):
+    """The thirteen quality checks in report order."""
     return Q.quality_report(flag_inputs(inputs(spark, data_dir)), as_of)
 
 
@@ -199,6 +221,7 @@ def dq_failure_detail(spark, data_dir, as_of=None):
 
 
 def constraint_unique(spark, data_dir):
+    """Ids that occur more than once in policies, endorsements and agents."""
     raw = inputs(spark, data_dir)
     out = Q.constraint_unique(raw["policies"], "policy_id", "policies")
     out = out.unionByName(Q.constraint_unique(raw["endorsements"], "endorsement_id", "endorsements"))
@@ -206,6 +229,7 @@ def constraint_unique(spark, data_dir):
 
 
 def constraint_not_null(spark, data_dir):
+    """Staged rows with a NULL id, per tested column."""
     m = models(spark, data_dir)
     out = Q.constraint_not_null_count(m["stg_policies"], "policy_id", "stg_policies")
     out = out.unionByName(Q.constraint_not_null_count(m["stg_endorsements"], "endorsement_id", "stg_endorsements"))
@@ -213,6 +237,7 @@ def constraint_not_null(spark, data_dir):
 
 
 def constraint_relationships(spark, data_dir):
+    """Staged payments whose policy is not among the staged policies."""
     m = models(spark, data_dir)
     rel = Q.constraint_relationships(m["stg_payments"], "policy_id", m["stg_policies"], "policy_id")
     return rel.select("payment_id", "policy_id")
@@ -221,54 +246,67 @@ def constraint_relationships(spark, data_dir):
 # Saved queries and reports.
 
 def top_agents_ranked(spark, data_dir):
+    """Top five agents by net written premium, ties kept."""
     return R.top_agents_ranked(mart(spark, data_dir))
 
 
 def collected_by_line(spark, data_dir):
+    """Collected premium per line of business, largest first."""
     return R.collected_by_line(mart(spark, data_dir))
 
 
 def cancelled_and_reinstated(spark, data_dir):
+    """Policies whose cancel and reinstate sums are both non-zero."""
     return R.cancelled_and_reinstated(models(spark, data_dir)["policy_premium_transactions"])
 
 
 def agent_premium_totals(spark, data_dir):
+    """Net written premium per agent id and name."""
     return R.agent_premium_totals(mart(spark, data_dir))
 
 
 def portfolio_kpis(spark, data_dir):
+    """Policies, net written premium, collected premium and collection rate of the book."""
     return R.portfolio_kpis(mart(spark, data_dir))
 
 
 def monthly_premium_trend(spark, data_dir):
+    """Net written premium per inception month."""
     return R.monthly_premium_trend(mart(spark, data_dir))
 
 
 def status_distribution(spark, data_dir):
+    """Policies per status, most frequent first."""
     return R.status_distribution(mart(spark, data_dir))
 
 
 def inception_date_bounds(spark, data_dir):
+    """Earliest and latest inception day, the default browser range."""
     return R.inception_date_bounds(mart(spark, data_dir))
 
 
 def filter_options(spark, data_dir):
+    """Distinct agent names, statuses and lines offered as browser filters."""
     return R.filter_options(mart(spark, data_dir))
 
 
 def top_agents_by_name(spark, data_dir):
+    """The ten agent names with the largest net written premium."""
     return R.top_agents_by_name(mart(spark, data_dir))
 
 
 def filter_inception_range(spark, data_dir):
+    """Mart rows with inception inside the browser's date range."""
     return R.filter_inception_range(mart(spark, data_dir), FILTER_DATE_FROM, FILTER_DATE_TO)
 
 
 def filter_dimensions(spark, data_dir):
+    """Mart rows matching the browser's status and line filters."""
     return R.filter_dimensions(mart(spark, data_dir), None, FILTER_STATUS, FILTER_LINE)
 
 
 def policy_detail(spark, data_dir):
+    """The nine-column detail view of the filtered mart."""
     return R.policy_detail(browser_mart(spark, data_dir))
 
 
@@ -286,96 +324,117 @@ def policy_detail_export(spark, data_dir, export_time: dt.datetime | None = None
 
 
 def filtered_portfolio_kpis(spark, data_dir):
+    """Headline figures of the filtered mart."""
     return R.portfolio_kpis(browser_mart(spark, data_dir))
 
 
 def filtered_monthly_trend(spark, data_dir):
+    """Monthly net written premium of the filtered mart."""
     return R.monthly_premium_trend(browser_mart(spark, data_dir))
 
 
 def filtered_status_distribution(spark, data_dir):
+    """Policies per status within the date range and line filter."""
     return R.status_distribution(
         R.filtered_mart(mart(spark, data_dir), FILTER_DATE_FROM, FILTER_DATE_TO, None, None, FILTER_LINE)
     )
 
 
 def filtered_top_agent_names(spark, data_dir):
+    """Top ten agent names of the filtered mart."""
     return R.top_agents_by_name(browser_mart(spark, data_dir))
 
 
 def agent_collection_rate(spark, data_dir):
+    """Net, collected and collection rate per agent id and name."""
     return R.agent_collection_rate(mart(spark, data_dir))
 
 
 def collection_rate_by_line(spark, data_dir):
+    """Net, collected and collection rate per line of business."""
     return R.collection_rate_by_line(mart(spark, data_dir))
 
 
 def commission_by_agent(spark, data_dir):
+    """Commission implied by each known agent's rate on its net written premium."""
     m = models(spark, data_dir)
     return R.commission_by_agent(m["f_policy_metrics"], m["stg_agents"])
 
 
 def outstanding_premium_by_policy(spark, data_dir):
+    """Policies whose collected premium is short of net written premium."""
     return R.outstanding_premium_by_policy(mart(spark, data_dir))
 
 
 def unpaid_policies(spark, data_dir):
+    """Mart policies without any staged payment."""
     m = models(spark, data_dir)
     return R.unpaid_policies(m["f_policy_metrics"], m["stg_payments"])
 
 
 def cash_by_payment_method(spark, data_dir):
+    """Payment count and cash per canonical payment method."""
     return R.cash_by_payment_method(models(spark, data_dir)["stg_payments"])
 
 
 def monthly_cash_collections(spark, data_dir):
+    """Cash and paying policies per payment month."""
     return R.monthly_cash_collections(models(spark, data_dir)["policy_cash_collections"])
 
 
 def endorsement_activity_by_type(spark, data_dir):
+    """Count and premium change of staged endorsements per type."""
     return R.endorsement_activity_by_type(models(spark, data_dir)["stg_endorsements"])
 
 
 def cash_totals_reconciliation(spark, data_dir):
+    """Staged, daily and mart cash totals and the unmatched cash."""
     m = models(spark, data_dir)
     return R.cash_totals_reconciliation(m["stg_payments"], m["policy_cash_collections"], m["f_policy_metrics"])
 
 
 def premium_quantiles_by_line(spark, data_dir):
+    """Approximate p50, p90 and p99 of net written premium per line."""
     return R.premium_quantiles_by_line(mart(spark, data_dir))
 
 
 def approx_paying_policies_by_month(spark, data_dir):
+    """Payments and estimated distinct paying policies per month."""
     return R.approx_paying_policies_by_month(models(spark, data_dir)["stg_payments"])
 
 
 def policy_status_by_line(spark, data_dir):
+    """Policies and net written premium per line and status."""
     return R.policy_status_by_line(mart(spark, data_dir))
 
 
 def agent_policy_counts(spark, data_dir):
+    """Policies, lines and net written premium per agent id."""
     return R.agent_policy_counts(mart(spark, data_dir))
 
 
 def payment_method_by_month(spark, data_dir):
+    """Payments and cash per payment method and month."""
     return R.payment_method_by_month(models(spark, data_dir)["stg_payments"])
 
 
 # Jobs and stored tables.
 
 def raw_layer_build(spark, data_dir, as_of=None):
+    """The ingest job on a fresh store: returns the stored quality report."""
     store = TableStore(spark, fresh_work_dir(spark, "raw_layer"))
     return run_raw_layer(spark, inputs(spark, data_dir), store, as_of)
 
 
 def warehouse_build(spark, data_dir, as_of=None):
+    """Raw layer then warehouse on a fresh store: returns the stored mart."""
     store = TableStore(spark, fresh_work_dir(spark, "warehouse"))
     run_raw_layer(spark, inputs(spark, data_dir), store, as_of)
     return run_warehouse(spark, store)
 
 
 def full_refresh(spark, data_dir, as_of=None):
+    """Raw layer then warehouse in one run: row counts of the stored tables."""
     return run_full_refresh(spark, data_dir, fresh_work_dir(spark, "full_refresh"), as_of)
 
 
