@@ -175,8 +175,18 @@ def run_full_refresh(
 
 
 def stored_row_counts(store: TableStore, names: tuple[str, ...] | None = None) -> DataFrame:
-    """Row count of each committed table, read back from storage."""
+    """Row count of each committed table, read back from storage, as one lazy union."""
     names = names or (REPORT_TABLE, *(RAW_PREFIX + t for t in INPUT_ORDER), *MODEL_NAMES)
-    current = store.current()
-    rows = [(n, store.spark.read.parquet(current[n]).count()) for n in names if n in current]
-    return store.spark.createDataFrame(rows, "table_name string, row_count bigint")
+    current = store.current_paths()
+    counts = [
+        store.spark.read.parquet(*current[n]).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+        .select(F.lit(n).alias("table_name"), "row_count")
+        for n in names
+        if n in current
+    ]
+    if not counts:
+        return store.spark.createDataFrame([], "table_name string, row_count bigint")
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

@@ -24,6 +24,7 @@ from coverledger.plans.jobs import (
     run_full_refresh,
     run_raw_layer,
     run_warehouse,
+    stored_row_counts,
 )
 from coverledger.plans.models import build_models
 from coverledger.plans.models import collected_per_policy as per_policy_collected
@@ -442,8 +443,7 @@ def raw_parquet_roundtrip(spark, data_dir):
     """Store the four cleaned tables as Parquet, read them back and count them."""
     store = TableStore(spark, fresh_work_dir(spark, "raw_parquet"))
     replace_tables(store, C.clean_tables(inputs(spark, data_dir)))
-    rows = [(t, store.read(t).count()) for t in INPUT_ORDER]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    return stored_row_counts(store, INPUT_ORDER)
 
 
 def warehouse_roundtrip(spark, data_dir):

@@ -1,9 +1,12 @@
 import random
 
 import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coverledger.operators.identity import with_occurrence
+from coverledger.plans.cleaning import first_rows
 from coverledger.operators.membership import with_parent_flag
 from coverledger.sources.inputs import with_order
 
@@ -45,3 +48,20 @@ def test_parent_flag_null_matches_only_null_parent(spark):
     flags = {r.c: r.ok for r in with_parent_flag(child, "c", parent_with_null, "p", "ok").collect()}
     assert flags == {"a": True, None: True, "z": False}
     assert with_parent_flag(child, "c", parent, "p", "ok").count() == 3
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    keys=st.lists(st.sampled_from(["a", "b", "c", "", None]), min_size=1, max_size=40),
+    block_rows=st.integers(min_value=1, max_value=8),
+)
+def test_first_rows_and_occurrence_match_brute_force(spark, keys, block_rows):
+    pdf = pd.DataFrame({"k": keys, "v": range(len(keys)), "pos": range(len(keys))})
+    df = with_order(spark.createDataFrame(pdf, "k string, v long, pos long"), "pos", block_rows=block_rows)
+    first = {}
+    for k, v in zip(keys, range(len(keys))):
+        first.setdefault(k, v)
+    got = {r.k: r.v for r in first_rows(df.drop("pos"), "k").collect()}
+    assert got == first
+    occ = {r.pos: r.occurrence for r in with_occurrence(df, "k").collect()}
+    assert [occ[i] for i in range(len(keys))] == _brute_force(keys)
