@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving payment and endorsement files."""
