@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverledger.schemas import INPUTS
 from coverledger.sources.inputs import with_order
 
+# Made-up policy and agent rows for the tests.
 POLICY = ("P1", "Acme", "2024-01-01", "2025-01-01", "CP", 100.0, "active", "A1")
 AGENT = ("A1", "Ann", 810.0)
 
