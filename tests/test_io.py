@@ -6,7 +6,7 @@ from helpers import inputs
 from coverledger.plans.jobs import run_raw_layer
 from coverledger.schemas import PAYMENTS
 from coverledger.sources.csv import read_csv, write_csv
-from coverledger.sources.inputs import MissingColumnsError, read_csv_input
+from coverledger.sources.inputs import MissingColumnsError, load_inputs, read_csv_input
 from coverledger.sources.tables import TableStore, replace_tables
 
 
@@ -74,3 +74,20 @@ def test_raw_layer_with_missing_column_stores_nothing(spark, tmp_path):
     with pytest.raises(Exception):
         run_raw_layer(spark, raw, store, "2025-01-01")
     assert store.current() == {}
+
+
+def test_raw_layer_with_text_in_numeric_column_stores_nothing(spark, tmp_path):
+    # Made-up CSV inputs; one payment amount is not a number.
+    files = {
+        "policies": "policy_id,insured_name,inception_date,expiration_date,line_of_business,written_premium,status,agent_id\n"
+                    "P1,Acme,2024-01-01,2025-01-01,CP,100,active,A1\n",
+        "endorsements": "endorsement_id,policy_id,effective_date,transaction_type,premium_delta\nE1,P1,2024-02-01,increase,5\n",
+        "payments": "payment_id,policy_id,payment_date,amount,payment_method\nT1,P1,2024-02-01,abc,card\n",
+        "agents": "agent_id,agent_name,commission_rate_bps\nA1,Ann,810\n",
+    }
+    for name, text in files.items():
+        _write_text(str(tmp_path / "in" / name / "part-0.csv"), text)
+    store = TableStore(spark, str(tmp_path / "store"))
+    with pytest.raises(Exception):
+        run_raw_layer(spark, load_inputs(spark, str(tmp_path / "in"), fmt="csv"), store, "2025-01-01")
+    assert store.current() == {}
