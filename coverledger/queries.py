@@ -43,23 +43,28 @@ FILTER_LINE = "CP"
 
 
 def inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four uncleaned inputs with arrival order; sets the session's runtime SQL settings."""
     apply_runtime_conf(spark)
     return load_inputs(spark, data_dir)
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four cleaned tables."""
     return C.clean_tables(inputs(spark, data_dir))
 
 
 def models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The seven models and the endorsement sums, as lazy DataFrames."""
     return build_models(cleaned(spark, data_dir))
 
 
 def mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The policy mart."""
     return models(spark, data_dir)["f_policy_metrics"]
 
 
 def browser_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart after the browser's date, status and line filters."""
     return R.filtered_mart(
         mart(spark, data_dir), FILTER_DATE_FROM, FILTER_DATE_TO, None, FILTER_STATUS, FILTER_LINE
     )
