@@ -1,11 +1,10 @@
 """Reference checks: does a child value occur among the parent values?
 
-The parent side is reduced to its distinct keys first (a map-side pre-aggregation), so repeated
-parents neither multiply child rows nor grow the join. NULL matches NULL here, as the upstream
-tooling did: a NULL child value has a parent only when some parent value is NULL. The join is an
-ordinary equi-join on two non-null columns, so AQE may broadcast the key set when it proves
-small at run time and splits skewed child partitions (a fleet policy with a tenth of all
-payments) otherwise.
+NULL matches NULL here, as the upstream tooling did: a NULL child value has a parent only when
+some parent value is NULL. Every join is an ordinary equi-join on two non-null columns, so AQE
+may broadcast a side that proves small at run time. Skew is handled per use: filters are semi
+joins whose sides are plain shuffles (AQE splits a hot child value), counts aggregate the child
+per value before joining, and per-row flags join a deduplicated key set.
 """
 
 from __future__ import annotations
@@ -40,9 +39,27 @@ def with_parent_flag(
 
 
 def keep_with_parent(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child rows whose value occurs among the parent's values (NULL matching NULL)."""
+    """Child rows whose value occurs among the parent's values (NULL matching NULL).
+
+    A semi join returns each child row at most once however often a parent value repeats, so the
+    parent side is not deduplicated first: both sides then reach the join as plain shuffles,
+    which is what AQE needs to split a hot child value over several tasks.
+    """
     pfx, cfx = "_kp_p", "_kp_c"
-    keys = distinct_keys(parent, parent_col, pfx)
+    keys = parent.select(*null_safe_key(F.col(parent_col), pfx))
     c = child.select("*", *null_safe_key(F.col(child_col), cfx))
     cond = (F.col(f"{cfx}_v") == F.col(f"{pfx}_v")) & (F.col(f"{cfx}_n") == F.col(f"{pfx}_n"))
     return c.join(keys, cond, "left_semi").drop(f"{cfx}_v", f"{cfx}_n")
+
+
+def count_without_parent(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+    """One row: the number of child rows whose value occurs among no parent values.
+
+    Child rows are counted per value first (combined map-side, so a value held by a third of the
+    rows leaves each task as one row); only the per-value counts meet the parent values.
+    """
+    per_value = child.groupBy(*null_safe_key(F.col(child_col), "_cv")).agg(F.count(F.lit(1)).alias("_rows"))
+    keys = parent.select(*null_safe_key(F.col(parent_col), "_pv"))
+    cond = (F.col("_cv_v") == F.col("_pv_v")) & (F.col("_cv_n") == F.col("_pv_n"))
+    missing = per_value.join(keys, cond, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("failed_rows"))

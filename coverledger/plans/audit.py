@@ -126,20 +126,12 @@ def audit_table(
 
 
 def flag_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Uncleaned rows with reference flags and parsed dates, without occurrence numbers.
+    """Uncleaned rows with parsed dates, for the quality report.
 
-    Enough for the quality report, whose uniqueness checks count distinct keys instead.
+    No occurrence numbers and no per-row reference flags: the report counts distinct ids and
+    counts child rows per reference value before meeting the parent ids.
     """
-    out = {}
-    for table in ("policies", "endorsements", "payments", "agents"):
-        spec = INPUTS[table]
-        df = raw[table]
-        if spec.parent_column:
-            df = with_parent_flag(df, spec.parent_column, raw["policies"], "policy_id", HAS_POLICY)
-        if table == "policies":
-            df = with_parent_flag(df, "agent_id", raw["agents"], "agent_id", AGENT_KNOWN)
-        out[table] = _with_parsed_dates(df, spec.date_columns)
-    return out
+    return {t: _with_parsed_dates(raw[t], INPUTS[t].date_columns) for t in INPUTS}
 
 
 def audit_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coverledger.functions.dates import implausible, parse_date
 from coverledger.operators.identity import OCCURRENCE, row_identity
-from coverledger.operators.membership import keep_with_parent, with_parent_flag
+from coverledger.operators.membership import count_without_parent, keep_with_parent, with_parent_flag
 from coverledger.plans.audit import AGENT_KNOWN, HAS_POLICY, date_check_failed, parsed
 
 REPORT_COLUMNS = ("dataset", "check", "failed_rows", "total_rows")
@@ -64,8 +64,23 @@ def check_foreign_key(
     child_df: DataFrame, parent_df: DataFrame, child_col: str, parent_col: str, name: str
 ) -> DataFrame:
     """Child rows whose value matches no parent value (NULL matches only a NULL parent)."""
-    flagged = with_parent_flag(child_df.select(child_col), child_col, parent_df, parent_col, "_ok")
-    return _one_row(flagged, name, foreign_key_label(child_col, parent_col), F.count_if(~F.col("_ok")))
+    failed = count_without_parent(child_df, child_col, parent_df, parent_col)
+    total = child_df.agg(F.count(F.lit(1)).cast("long").alias("total_rows"))
+    return _stack_counts(failed, total, name, foreign_key_label(child_col, parent_col))
+
+
+def _stack_counts(failed: DataFrame, total: DataFrame, dataset: str, check: str, seq: int | None = None) -> DataFrame:
+    """One report row from a one-row failed count and a one-row total, without a join."""
+    cols = ["failed_rows", "total_rows"]
+    stacked = failed.select(F.col("failed_rows"), F.lit(None).cast("long").alias("total_rows")).unionByName(
+        total.select(F.lit(None).cast("long").alias("failed_rows"), F.col("total_rows"))
+    )
+    head = [F.lit(seq).cast("int").alias("seq")] if seq is not None else []
+    return stacked.agg(*[F.max(c).alias(c) for c in cols]).select(
+        *head, F.lit(dataset).alias("dataset"), F.lit(check).alias("check"),
+        F.coalesce(F.col("failed_rows"), F.lit(0)).cast("long").alias("failed_rows"),
+        F.coalesce(F.col("total_rows"), F.lit(0)).cast("long").alias("total_rows"),
+    )
 
 
 def check_valid_dates(
@@ -184,23 +199,43 @@ def _failed_count(table: str, flag: str, flags: dict[str, Column], numbered: boo
     return F.count_if(flags[flag])
 
 
+FK_CHECKS = {
+    ("endorsements", "orphan"): ("endorsements", "policy_id", "policies", "policy_id"),
+    ("payments", "orphan"): ("payments", "policy_id", "policies", "policy_id"),
+    ("policies", "unknown_agent"): ("policies", "agent_id", "agents", "agent_id"),
+}
+
+
 def quality_report(audited: dict[str, DataFrame], as_of=None) -> DataFrame:
-    """The thirteen checks in report order, one aggregation per table.
+    """The thirteen checks in report order.
 
-    ``audited`` holds per-table rows from ``audit_inputs`` (numbered) or ``flag_inputs`` (not
-    numbered: uniqueness is then total rows minus distinct keys, which is cheaper).
-    Columns: seq (1-based position), dataset, check, failed_rows, total_rows.
+    ``audited`` holds per-table rows from ``audit_inputs`` (numbered, with reference flags) or
+    ``flag_inputs`` (neither: uniqueness is then total rows minus distinct keys and reference
+    checks count child rows per value before meeting the parent ids). Row checks of one table
+    share one aggregation. Columns: seq, dataset, check, failed_rows, total_rows.
     """
     plan = report_plan({t: df.columns for t, df in audited.items()})
     frames = []
     for table in ("policies", "endorsements", "payments"):
-        entries = [(seq, label, flag) for seq, (ds, label, flag) in enumerate(plan, 1) if ds == table]
-        numbered = OCCURRENCE in audited[table].columns
-        flags = check_flags(table, audited[table], as_of)
+        df = audited[table]
+        numbered = OCCURRENCE in df.columns
+        entries = []
+        for seq, (ds, label, flag) in enumerate(plan, 1):
+            if ds != table:
+                continue
+            flagged = flag in ("orphan", "unknown_agent") and (HAS_POLICY if flag == "orphan" else AGENT_KNOWN) in df.columns
+            if (table, flag) in FK_CHECKS and not flagged:
+                child, ccol, parent, pcol = FK_CHECKS[(table, flag)]
+                failed = count_without_parent(audited[child], ccol, audited[parent], pcol)
+                total = audited[child].agg(F.count(F.lit(1)).cast("long").alias("total_rows"))
+                frames.append(_stack_counts(failed, total, table, label, seq))
+            else:
+                entries.append((seq, label, flag))
+        flags = check_flags(table, df, as_of)
         aggs = [F.count(F.lit(1)).alias("_total")] + [
             _failed_count(table, flag, flags, numbered).alias(f"_f{seq}") for seq, _, flag in entries
         ]
-        counted = audited[table].agg(*aggs)
+        counted = df.agg(*aggs)
         rows = F.array(*[
             F.struct(
                 F.lit(seq).alias("seq"),
