@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coverledger.functions.dates import parse_date
 from coverledger.functions.money import is_missing_number
-from coverledger.operators.identity import OCCURRENCE, row_identity, with_occurrence
+from coverledger.operators.identity import OCCURRENCE, null_safe_key, row_identity, with_occurrence
 from coverledger.operators.membership import keep_with_parent
 from coverledger.plans.audit import CLEANING_STEPS, REASON, audit_inputs
 from coverledger.schemas import INPUT_ORDER, INPUTS, ORDER_COLUMNS
@@ -35,16 +35,20 @@ def dedup_first(numbered: DataFrame) -> DataFrame:
     return numbered.where(F.col(OCCURRENCE) == 1)
 
 
-def first_rows(raw: DataFrame, key: str) -> DataFrame:
+def first_rows(raw: DataFrame, key: str, partition_by_key: bool = True) -> DataFrame:
     """The first row in arrival order of each key, as one aggregation.
 
     ``min_by`` over the arrival order keeps the earliest copy; the aggregation combines copies
     map-side before the shuffle, so a key with millions of copies sends one row per task.
+    With ``partition_by_key=False`` the grouping uses the NULL-safe key columns instead of the
+    key: the same groups, but the result is not partitioned by the key, so a later join on it
+    gets its own shuffle, which AQE can split when the other side holds a hot key.
     """
     cols = data_columns(raw)
     order = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
     row = F.struct(*[F.col(c) for c in cols])
-    return raw.groupBy(key).agg(F.min_by(row, order).alias("_first")).select("_first.*")
+    keys = [F.col(key)] if partition_by_key else null_safe_key(F.col(key), "_fr")
+    return raw.groupBy(*keys).agg(F.min_by(row, order).alias("_first")).select("_first.*")
 
 
 def drop_orphans(child: DataFrame, policies: DataFrame) -> DataFrame:
@@ -129,7 +133,9 @@ def clean_tables(raw: dict[str, DataFrame], audited: dict[str, DataFrame] | None
     out = {}
     for t in INPUT_ORDER:
         spec = INPUTS[t]
-        df = first_rows(raw[t], spec.key)
+        # Agents are the small side of the mart's agent join; keeping them unpartitioned by
+        # agent_id lets AQE split a hot agent on the policies side of that join.
+        df = first_rows(raw[t], spec.key, partition_by_key=(t != "agents"))
         if spec.parent_column:
             df = drop_orphans(df, raw["policies"])
         keep = row_rules(t, df)

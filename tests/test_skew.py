@@ -47,3 +47,19 @@ def test_hot_policy_is_split_and_counted_whole(skew_session):
     final = kept._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin(skew=true)" in final
     assert kept.where(F.col("policy_id") == "P0").count() == n // 3
+
+
+def test_hot_agent_is_split_in_the_mart(skew_session):
+    from coverledger.plans.cleaning import clean_tables
+    from coverledger.plans.models import build_models
+
+    spark = skew_session
+    # Made-up book: one agent sells a third of 3000 policies.
+    pols = [(f"P{i}",) + POLICY[1:7] + ("A0" if i % 3 == 0 else f"A{1 + i % 200}",) for i in range(3000)]
+    agents = [(f"A{i}", f"Agent {i}", 800.0) for i in range(201)]
+    raw = {"policies": table(spark, "policies", pols), "endorsements": table(spark, "endorsements", []),
+           "payments": table(spark, "payments", []), "agents": table(spark, "agents", agents)}
+    mart = build_models(clean_tables(raw))["f_policy_metrics"]
+    rows = mart.collect()
+    assert len(rows) == 3000 and sum(1 for r in rows if r.agent_name == "Agent 0") == 1000
+    assert "SortMergeJoin(skew=true)" in mart._jdf.queryExecution().executedPlan().toString()
