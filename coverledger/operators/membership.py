@@ -26,7 +26,32 @@ def with_parent_flag(
     parent_col: str,
     out: str,
 ) -> DataFrame:
-    """Add boolean ``out``: True when the child's value occurs among the parent's values."""
+    """Add boolean ``out``: True when the child's value occurs among the parent's values.
+
+    The rows with a parent come from a semi join and the others from an anti join, both against
+    the parent rows as they are, so every child row appears once and AQE can split a hot child
+    value in either join.
+    """
+    pfx, cfx = f"_{out}_p", f"_{out}_c"
+    keys = parent.select(*null_safe_key(F.col(parent_col), pfx))
+    c = child.select("*", *null_safe_key(F.col(child_col), cfx))
+    cond = (F.col(f"{cfx}_v") == F.col(f"{pfx}_v")) & (F.col(f"{cfx}_n") == F.col(f"{pfx}_n"))
+    found = c.join(keys, cond, "left_semi").withColumn(out, F.lit(True))
+    missing = c.join(keys, cond, "left_anti").withColumn(out, F.lit(False))
+    return found.unionByName(missing).drop(f"{cfx}_v", f"{cfx}_n")
+
+
+def with_parent_flag_lookup(
+    child: DataFrame,
+    child_col: str,
+    parent: DataFrame,
+    parent_col: str,
+    out: str,
+) -> DataFrame:
+    """As ``with_parent_flag``, as one left join against the distinct parent values.
+
+    For streams, where the child is one micro-batch and the parent a fixed lookup table.
+    """
     pfx = f"_{out}_p"
     cfx = f"_{out}_c"
     keys = distinct_keys(parent, parent_col, pfx).withColumn(out, F.lit(True))
