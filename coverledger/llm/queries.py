@@ -6,9 +6,10 @@ Each function takes (spark, data_dir) and reads ``<data_dir>/<table>.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coverledger.llm import credentials, exact, forest, near, packing, private_data, token_store
-from coverledger.llm.tables import read_table
+from coverledger.llm import credentials, exact, forest, mixing, near, packing, passages, private_data, quality, token_store
+from coverledger.llm.tables import read_table, stored
 from coverledger.llm.tokens import tokenizer_file
 from coverledger.session import fresh_work_dir
 
@@ -48,3 +49,46 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of embeddings with a cosine of at least 0.9."""
     return forest.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that people labelled as good and not toxic."""
+    return read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of each document under a model of trusted text, and whether it is good."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    return quality.judge(docs, trusted_documents(spark, data_dir)).select(
+        "doc_id", "lang", F.col("_perplexity").alias("perplexity"), F.col("_good").alias("good")
+    )
+
+
+#: Share of the mix for each domain and language; what is not named shares alike with weight 1.
+DOMAIN_WEIGHTS = {"major": 1.0, "minor": 2.0}
+LANG_WEIGHTS = {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}
+
+
+def mix_sources(docs: DataFrame, budget_share: float = 0.5, epochs: int = 2) -> DataFrame:
+    """Mix documents by domain, language and source into a share of all words.
+
+    A source that alone holds over a tenth of the documents is a "major" domain, so that it can't
+    crowd out the many small ones.
+    """
+    size = docs.groupBy("source").count()
+    total = size.agg(F.sum("count").alias("total"))
+    domain = F.when(F.col("count") > 0.1 * F.col("total"), "major").otherwise("minor")
+    domains = stored(size.join(F.broadcast(total), F.lit(True)).select(F.coalesce("source", F.lit("")).alias("_source"), domain.alias("_domain")), "domains")
+    placed = docs.withColumn("_source", F.coalesce("source", F.lit(""))).join(domains, "_source", "left").drop("_source")
+    return mixing.mix(placed, ["_domain", "lang", "source"], [DOMAIN_WEIGHTS, LANG_WEIGHTS, {}], budget_share, epochs)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents chosen for a training mix, with how often each is used."""
+    mixed = mix_sources(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", F.col("_domain").alias("domain"), "lang", "source", F.col("_words").alias("n_words"), F.col("_uses").alias("uses"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents"))
