@@ -2,8 +2,8 @@
 
 The model is an interpolated n-gram model over the bytes of a text with modified Kneser-Ney
 smoothing, one for each language. Training counts n-grams of trusted documents. For scoring, the
-corpus is cut into blocks of documents; each block asks for the n-grams it holds, joins with the
-count tables answer them, and the block then scores its documents. No task needs the whole model.
+distinct n-grams of the corpus join the count tables order by order, and the resulting costs are
+added up over each document in shards of bounded size.
 
 A document is rejected when its perplexity lies above the ``QUANTILE`` of trusted documents of
 its language.
@@ -11,7 +11,6 @@ its language.
 
 from __future__ import annotations
 
-import io
 import zlib
 
 import numpy as np
@@ -28,6 +27,7 @@ TRUSTED_ROWS = 50_000
 # One in so many trusted documents sets the limits and isn't learned from.
 HELD_OUT = 5
 BLOCK_BYTES = 8 << 20
+SHARD_KEYS = 4_000_000
 # Bytes of average trusted text that each document's score is mixed with, so that a few odd
 # letters don't reject a short text.
 PRIOR_BYTES = 100
@@ -105,45 +105,44 @@ def surprise(keys: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataF
 
 
 def score(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]], lang_col: str = "lang", text_col: str = "text") -> DataFrame:
-    """All columns of ``docs`` and ``_cost``, ``_bytes``: the text's total cost and its length."""
+    """All columns of ``docs`` and ``_cost``, ``_bytes``: the text's total cost and its length.
 
-    def cut(batches):
-        for batch in batches:
-            for begin, end, data, offsets in text_slices(batch.column(text_col), BLOCK_BYTES):
-                part, sink = batch.slice(begin, end - begin), io.BytesIO()
-                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    out.write_batch(part)
-                keys = np.unique(ngram_keys(data, offsets, part.column(lang_col)))
-                yield pa.RecordBatch.from_pydict({"docs": pa.array([sink.getvalue()]), "keys": pa.array([keys], pa.list_(pa.int64()))})
-
-    def answer(batches):
+    Texts stay where they are: their distinct n-grams join the model, and the costs come back in
+    shards of at most ``SHARD_KEYS`` n-grams, each of which adds its part to every text.
+    """
+
+    def gather(batches):
         for batch in batches:
-            for packed, costs in zip(batch.column("docs"), batch.column("costs")):
-                for part in pa.ipc.open_stream(packed.as_buffer()):
-                    keys, cost = np.empty(0, np.int64), np.zeros(1)
-                    if costs.is_valid and len(costs.values):
-                        keys, cost = (costs.values.field(i).to_numpy() for i in (0, 1))
-                        order = np.argsort(keys)
-                        keys, cost = keys[order], cost[order]
-                    total, size = [], []
-                    for begin, end, data, offsets in text_slices(part.column(text_col)):
-                        found = np.searchsorted(keys, ngram_keys(data, offsets, part.column(lang_col).slice(begin, end - begin)))
-                        sums = np.concatenate([[0], np.cumsum(cost[found], dtype=np.float64)])
-                        total.append(np.diff(sums[offsets]))
-                        size.append(np.diff(offsets))
-                    columns = [*part.columns, pa.array(np.concatenate(total)), pa.array(np.concatenate(size))]
-                    yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "_cost", "_bytes"])
-
-    blocks = stored(
-        docs.mapInArrow(cut, "docs binary, keys array<long>").withColumn("block", F.monotonically_increasing_id()), "blocks"
-    )
-    asked = blocks.select("block", F.explode("keys").alias("key"))
-    costs = asked.join(surprise(asked.select("key").distinct(), model), "key")
-    costs = costs.groupBy("block").agg(F.collect_list(F.struct("key", "cost")).alias("costs"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return blocks.select("block", "docs").join(costs, "block", "left").select("docs", "costs").mapInArrow(
-        answer, f"{fields}, _cost double, _bytes long"
-    )
+            for begin, end, data, offsets in text_slices(batch.column("text"), BLOCK_BYTES):
+                keys = np.unique(ngram_keys(data, offsets, batch.column("lang").slice(begin, end - begin)))
+                yield pa.RecordBatch.from_arrays([pa.array(keys)], ["key"])
+
+    def adder(keys: np.ndarray, costs: np.ndarray):
+        def add(batches):
+            for batch in batches:
+                totals = [np.empty(0)]
+                for begin, end, data, offsets in text_slices(batch.column(text_col)):
+                    grams = ngram_keys(data, offsets, batch.column(lang_col).slice(begin, end - begin))
+                    at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
+                    sums = np.cumsum(np.where(keys[at] == grams, costs[at], 0), dtype=np.float64)
+                    totals.append(np.diff(np.concatenate([[0], sums])[offsets]))
+                place = batch.schema.get_field_index("_cost")
+                total = pa.array(batch.column(place).to_numpy() + np.concatenate(totals))
+                yield batch.set_column(place, batch.schema.field(place), total)
+
+        return add
+
+    texts = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    wanted = stored(texts.mapInArrow(gather, "key long").distinct(), "ngrams")
+    costs = stored(surprise(wanted, model), "ngram-costs")
+    shards = -(-costs.count() // SHARD_KEYS)
+    size = F.octet_length(F.coalesce(text_col, F.lit(""))).cast("long")
+    scored = docs.withColumn("_cost", F.lit(0.0)).withColumn("_bytes", size)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in scored.schema)
+    for shard in range(shards):
+        part = costs.where(F.pmod(F.xxhash64("key"), F.lit(shards)) == shard).orderBy("key").toArrow()
+        scored = scored.mapInArrow(adder(*(part.column(i).to_numpy() for i in (0, 1))), fields)
+    return scored
 
 
 def judge(
