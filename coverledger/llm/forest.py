@@ -84,7 +84,8 @@ def near_vectors(
     vectors = rows.select(F.col(id_col).alias("doc_id"), F.col(vector_col).cast("array<double>").alias("vector"))
     common = vectors.where("size(vector) > 0").groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     sound = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists("vector", lambda x: x != 0)
-    fit = (F.size("vector") == (common["width"] if common else 0)) & sound
+    width = common["width"] if common else 1
+    fit = (F.size("vector") == width) & sound
     largest = F.array_max(F.transform("vector", F.abs))
     known = stored(
         vectors.withColumn("node", F.when(fit, F.xxhash64("vector")))
@@ -98,7 +99,7 @@ def near_vectors(
     count = nodes.count()
     sample = nodes.orderBy(F.xxhash64("node")).limit(sample_rows).select("payload").toArrow().column(0).to_pylist()
     depth = max(0, math.ceil(math.log2(max(1, min(count / leaf_rows, len(sample) / 8)))))
-    grown = grow_trees(np.array(sample).reshape(len(sample), -1), depth, trees if depth else 1, seed)
+    grown = grow_trees(np.array(sample).reshape(-1, width), depth, trees if depth else 1, seed)
 
     def sort_into_leaves(batches):
         for batch in batches:
