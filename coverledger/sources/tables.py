@@ -69,6 +69,14 @@ class TableStore:
         record = self.spark.createDataFrame(rows, "run_id string, table_name string, path string")
         record.coalesce(1).write.mode("overwrite").json(os.path.join(self.root, COMMITS, run_id))
 
+    def committed(self, run_id: str) -> bool:
+        """Whether a run has committed its tables."""
+        try:
+            path = os.path.join(self.root, COMMITS, run_id)
+            return self.spark.read.schema("run_id string").json(path).limit(1).count() > 0
+        except AnalysisException:
+            return False
+
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema("run_id string, table_name string, path string").json(
