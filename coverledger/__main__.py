@@ -2,6 +2,8 @@
 
     python -m coverledger full-refresh --input /data/book --store /warehouse/book --as-of 2025-01-01
     python -m coverledger query top_agents_ranked --input /data/book --output /reports/top --format csv
+    python -m coverledger query policy_detail --input /data/book --output /reports/detail \\
+        --set status=ACTIVE --set date_from=2024-01-01 --set date_to=2024-12-31
     python -m coverledger list
 """
 
@@ -40,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     query.add_argument("--input", required=True)
     query.add_argument("--output", required=True)
     query.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                       help="a parameter of the query, such as a filter or as_of; may be repeated")
     sub.add_parser("list", help="list the query names")
     args = parser.parse_args(argv)
 
@@ -51,7 +55,12 @@ def main(argv: list[str] | None = None) -> int:
         counts = run_full_refresh(spark, args.input, args.store, args.as_of, args.input_format, args.strict)
         counts.show(truncate=False)
     else:
-        df = getattr(queries, args.name)(spark, args.input)
+        function = getattr(queries, args.name)
+        given = dict(item.split("=", 1) for item in args.set)
+        unknown = set(given) - set(list(inspect.signature(function).parameters)[2:])
+        if unknown:
+            parser.error(f"{args.name} has no parameter {', '.join(sorted(unknown))}")
+        df = function(spark, args.input, **given)
         writer = df.write.mode("overwrite")
         if args.format == "csv":
             writer = writer.option("header", "true").option("escape", '"')

@@ -34,13 +34,6 @@ from coverledger.sources.csv import export_folder, read_csv, write_csv
 from coverledger.sources.inputs import load_inputs
 from coverledger.sources.tables import TableStore, replace_tables
 
-# Browser filters used by the filtered reports: a two-year inception window on active
-# commercial-property policies.
-FILTER_DATE_FROM = dt.date(2022, 1, 1)
-FILTER_DATE_TO = dt.date(2023, 12, 31)
-FILTER_STATUS = "ACTIVE"
-FILTER_LINE = "CP"
-
 
 def inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four uncleaned inputs with arrival order; sets the session's runtime SQL settings."""
@@ -63,11 +56,11 @@ def mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return models(spark, data_dir)["f_policy_metrics"]
 
 
-def browser_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart after the browser's date, status and line filters."""
-    return R.filtered_mart(
-        mart(spark, data_dir), FILTER_DATE_FROM, FILTER_DATE_TO, None, FILTER_STATUS, FILTER_LINE
-    )
+def browser_mart(
+    spark: SparkSession, data_dir: str, date_from=None, date_to=None, agent_name=None, status=None, line_of_business=None
+) -> DataFrame:
+    """The mart after the browser's filters; a missing one filters nothing, dates count only as a pair."""
+    return R.filtered_mart(mart(spark, data_dir), date_from, date_to, agent_name, status, line_of_business)
 
 
 # Cleaning.
@@ -301,24 +294,29 @@ def top_agents_by_name(spark, data_dir):
     return R.top_agents_by_name(mart(spark, data_dir))
 
 
-def filter_inception_range(spark, data_dir):
-    """Mart rows with inception inside the browser's date range."""
-    return R.filter_inception_range(mart(spark, data_dir), FILTER_DATE_FROM, FILTER_DATE_TO)
+def filter_inception_range(spark, data_dir, date_from=None, date_to=None):
+    """Mart rows with inception between two days, both included; all rows unless both are given."""
+    return R.filter_inception_range(mart(spark, data_dir), date_from, date_to)
 
 
-def filter_dimensions(spark, data_dir):
-    """Mart rows matching the browser's status and line filters."""
-    return R.filter_dimensions(mart(spark, data_dir), None, FILTER_STATUS, FILTER_LINE)
+def filter_dimensions(spark, data_dir, agent_name=None, status=None, line_of_business=None):
+    """Mart rows that match the given agent name, status and line of business."""
+    return R.filter_dimensions(mart(spark, data_dir), agent_name, status, line_of_business)
 
 
-def policy_detail(spark, data_dir):
+def policy_detail(
+    spark, data_dir, date_from=None, date_to=None, agent_name=None, status=None, line_of_business=None
+):
     """The nine-column detail view of the filtered mart."""
-    return R.policy_detail(browser_mart(spark, data_dir))
+    return R.policy_detail(browser_mart(spark, data_dir, date_from, date_to, agent_name, status, line_of_business))
 
 
-def policy_detail_export(spark, data_dir, export_time: dt.datetime | None = None):
+def policy_detail_export(
+    spark, data_dir, date_from=None, date_to=None, agent_name=None, status=None, line_of_business=None,
+    export_time: dt.datetime | None = None,
+):
     """Write the filtered detail view as headed CSV into a stamped folder and read it back."""
-    detail = R.policy_detail(browser_mart(spark, data_dir))
+    detail = R.policy_detail(browser_mart(spark, data_dir, date_from, date_to, agent_name, status, line_of_business))
     folder = export_folder(fresh_work_dir(spark, "exports"), export_time)
     write_csv(detail, folder)
     schema = (
@@ -329,26 +327,32 @@ def policy_detail_export(spark, data_dir, export_time: dt.datetime | None = None
     return read_csv(spark, folder, schema)
 
 
-def filtered_portfolio_kpis(spark, data_dir):
+def filtered_portfolio_kpis(
+    spark, data_dir, date_from=None, date_to=None, agent_name=None, status=None, line_of_business=None
+):
     """Headline figures of the filtered mart."""
-    return R.portfolio_kpis(browser_mart(spark, data_dir))
+    return R.portfolio_kpis(browser_mart(spark, data_dir, date_from, date_to, agent_name, status, line_of_business))
 
 
-def filtered_monthly_trend(spark, data_dir):
+def filtered_monthly_trend(
+    spark, data_dir, date_from=None, date_to=None, agent_name=None, status=None, line_of_business=None
+):
     """Monthly net written premium of the filtered mart."""
-    return R.monthly_premium_trend(browser_mart(spark, data_dir))
+    return R.monthly_premium_trend(browser_mart(spark, data_dir, date_from, date_to, agent_name, status, line_of_business))
 
 
-def filtered_status_distribution(spark, data_dir):
-    """Policies per status within the date range and line filter."""
-    return R.status_distribution(
-        R.filtered_mart(mart(spark, data_dir), FILTER_DATE_FROM, FILTER_DATE_TO, None, None, FILTER_LINE)
-    )
+def filtered_status_distribution(
+    spark, data_dir, date_from=None, date_to=None, agent_name=None, status=None, line_of_business=None
+):
+    """Policies per status of the filtered mart."""
+    return R.status_distribution(browser_mart(spark, data_dir, date_from, date_to, agent_name, status, line_of_business))
 
 
-def filtered_top_agent_names(spark, data_dir):
+def filtered_top_agent_names(
+    spark, data_dir, date_from=None, date_to=None, agent_name=None, status=None, line_of_business=None
+):
     """Top ten agent names of the filtered mart."""
-    return R.top_agents_by_name(browser_mart(spark, data_dir))
+    return R.top_agents_by_name(browser_mart(spark, data_dir, date_from, date_to, agent_name, status, line_of_business))
 
 
 def agent_collection_rate(spark, data_dir):

@@ -145,11 +145,6 @@ f_policy_metrics AS (
   FROM policy_premium_transactions t
   LEFT JOIN stg_agents a ON t.agent_id = a.agent_id
   LEFT JOIN collected_per_policy c ON t.policy_id = c.policy_id
-),
-browser AS (
-  SELECT * FROM f_policy_metrics
-  WHERE inception_date BETWEEN DATE '2022-01-01' AND DATE '2023-12-31'
-    AND status = 'ACTIVE' AND line_of_business = 'CP'
 )
 """
 
@@ -360,7 +355,7 @@ def _top_names(source: str) -> str:
 
 _DETAIL = (
     "SELECT policy_id, insured_name, line_of_business, status, inception_date, expiration_date, "
-    "net_written_premium, collected_premium_total, agent_name FROM browser"
+    "net_written_premium, collected_premium_total, agent_name FROM f_policy_metrics"
 )
 
 PORTFOLIO_KPIS_SQL = _q(_kpis("f_policy_metrics"))
@@ -374,19 +369,15 @@ FILTER_OPTIONS_SQL = _q(
     "ORDER BY dimension, value"
 )
 TOP_AGENTS_BY_NAME_SQL = _q(_top_names("f_policy_metrics"))
-FILTER_INCEPTION_RANGE_SQL = _q(
-    "SELECT * FROM f_policy_metrics WHERE inception_date BETWEEN DATE '2022-01-01' AND DATE '2023-12-31'"
-)
-FILTER_DIMENSIONS_SQL = _q("SELECT * FROM f_policy_metrics WHERE status = 'ACTIVE' AND line_of_business = 'CP'")
+# Without parameters the filters keep the whole mart.
+FILTER_INCEPTION_RANGE_SQL = _q("SELECT * FROM f_policy_metrics")
+FILTER_DIMENSIONS_SQL = _q("SELECT * FROM f_policy_metrics")
 POLICY_DETAIL_SQL = _q(_DETAIL)
 POLICY_DETAIL_EXPORT_SQL = _q(_DETAIL)
-FILTERED_PORTFOLIO_KPIS_SQL = _q(_kpis("browser"))
-FILTERED_MONTHLY_TREND_SQL = _q(_trend("browser"))
-FILTERED_STATUS_DISTRIBUTION_SQL = _q(_status(
-    "(SELECT * FROM f_policy_metrics WHERE inception_date BETWEEN DATE '2022-01-01' AND DATE '2023-12-31' "
-    "AND line_of_business = 'CP')"
-))
-FILTERED_TOP_AGENT_NAMES_SQL = _q(_top_names("browser"))
+FILTERED_PORTFOLIO_KPIS_SQL = _q(_kpis("f_policy_metrics"))
+FILTERED_MONTHLY_TREND_SQL = _q(_trend("f_policy_metrics"))
+FILTERED_STATUS_DISTRIBUTION_SQL = _q(_status("f_policy_metrics"))
+FILTERED_TOP_AGENT_NAMES_SQL = _q(_top_names("f_policy_metrics"))
 
 
 def _rate_by(keys: str) -> str:
