@@ -46,9 +46,13 @@ def first_rows(raw: DataFrame, key: str, partition_by_key: bool = True) -> DataF
     """
     cols = data_columns(raw)
     order = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
+    if partition_by_key:
+        # The grouping key itself is returned, so a later join on it needs no further shuffle.
+        row = F.struct(*[F.col(c) for c in cols if c != key])
+        first = raw.groupBy(key).agg(F.min_by(row, order).alias("_first"))
+        return first.select(*[F.col(key) if c == key else F.col("_first")[c].alias(c) for c in cols])
     row = F.struct(*[F.col(c) for c in cols])
-    keys = [F.col(key)] if partition_by_key else null_safe_key(F.col(key), "_fr")
-    return raw.groupBy(*keys).agg(F.min_by(row, order).alias("_first")).select("_first.*")
+    return raw.groupBy(*null_safe_key(F.col(key), "_fr")).agg(F.min_by(row, order).alias("_first")).select("_first.*")
 
 
 def drop_orphans(child: DataFrame, policies: DataFrame) -> DataFrame:
@@ -122,9 +126,14 @@ def cleaned_from_audit(audited: DataFrame, columns: list[str]) -> DataFrame:
     return audited.where(F.col(REASON).isNull()).select(*columns)
 
 
-def clean_tables(raw: dict[str, DataFrame], audited: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+def clean_tables(
+    raw: dict[str, DataFrame], audited: dict[str, DataFrame] | None = None, orphans_too: bool = False
+) -> dict[str, DataFrame]:
     """The four cleaned tables, original columns and text, steps applied in order.
 
+    ``orphans_too`` leaves out the match with policies, for results that join from policies and
+    so never see the children of others.
+
     With ``audited`` rows at hand (the raw-layer job has them), the kept rows are read off the
     audit; otherwise each table is deduplicated by one aggregation and filtered.
     """
@@ -136,7 +145,7 @@ def clean_tables(raw: dict[str, DataFrame], audited: dict[str, DataFrame] | None
         # Agents are the small side of the mart's agent join; keeping them unpartitioned by
         # agent_id lets AQE split a hot agent on the policies side of that join.
         df = first_rows(raw[t], spec.key, partition_by_key=(t != "agents"))
-        if spec.parent_column:
+        if spec.parent_column and not orphans_too:
             df = drop_orphans(df, raw["policies"])
         keep = row_rules(t, df)
         out[t] = df.where(keep) if keep is not None else df

@@ -133,7 +133,8 @@ def f_policy_metrics(ppt: DataFrame, stg_agt: DataFrame, stg_pay: DataFrame) ->
     """
     names = stg_agt.select("agent_id", "agent_name")
     collected = collected_per_policy(stg_pay)
-    joined = ppt.join(names, "agent_id", "left").join(collected, "policy_id", "left")
+    # Agents last: the two joins by policy then share one shuffle of the policies.
+    joined = ppt.join(collected, "policy_id", "left").join(names, "agent_id", "left")
     net = zero_if_null(F.col("written_premium_base")) + zero_if_null(F.col("endorsement_delta_total"))
     return joined.select(
         "policy_id",
@@ -151,6 +152,30 @@ def f_policy_metrics(ppt: DataFrame, stg_agt: DataFrame, stg_pay: DataFrame) ->
     )
 
 
+def slim_mart(cleaned: dict[str, DataFrame], columns: tuple[str, ...]) -> DataFrame:
+    """The given columns of the policy mart, joining only the tables that they come from.
+
+    ``cleaned`` may hold children of unknown policies; the joins start from policies.
+    """
+    nothing = F.lit(None).cast(TOTAL_TYPE)
+    policies = stg_policies(cleaned["policies"])
+    if {"endorsement_delta_total", "net_written_premium"} & set(columns):
+        deltas = endorsement_deltas(stg_endorsements(cleaned["endorsements"])).select("policy_id", "endorsement_delta_total")
+        policies = policies.join(deltas, "policy_id", "left")
+    else:
+        policies = policies.withColumn("endorsement_delta_total", nothing)
+    if "collected_premium_total" in columns:
+        policies = policies.join(collected_per_policy(stg_payments(cleaned["payments"])), "policy_id", "left")
+    if "agent_name" in columns:
+        policies = policies.join(stg_agents(cleaned["agents"]).select("agent_id", "agent_name"), "agent_id", "left")
+    base, delta = zero_if_null(F.col("written_premium"), PREMIUM_TYPE), zero_if_null(F.col("endorsement_delta_total"))
+    figures = {
+        "written_premium_base": base, "endorsement_delta_total": delta, "net_written_premium": (base + delta).cast(TOTAL_TYPE),
+        "collected_premium_total": zero_if_null(F.col("collected_premium_total")) if "collected_premium_total" in columns else None,
+    }
+    return policies.select(*[figures[c].alias(c) if c in figures else F.col(c) for c in columns])
+
+
 def build_models(cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """All seven models (plus the endorsement sums) from the four cleaned tables."""
     sp = stg_policies(cleaned["policies"])

@@ -26,7 +26,7 @@ from coverledger.plans.jobs import (
     run_warehouse,
     stored_row_counts,
 )
-from coverledger.plans.models import build_models
+from coverledger.plans.models import MART_COLUMNS, build_models, slim_mart
 from coverledger.plans.models import collected_per_policy as per_policy_collected
 from coverledger.schemas import INPUT_ORDER, MODEL_NAMES
 from coverledger.session import apply_runtime_conf, fresh_work_dir
@@ -51,9 +51,19 @@ def models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return build_models(cleaned(spark, data_dir))
 
 
-def mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The policy mart."""
-    return models(spark, data_dir)["f_policy_metrics"]
+def mart(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The policy mart, or only some of its columns, which then read and shuffle no others."""
+    raw = inputs(spark, data_dir)
+    columns = columns or MART_COLUMNS
+    used = {*columns, "agent_id"} if "agent_name" in columns else set(columns)
+    unused = [c for c in ("insured_name", "line_of_business", "status", "agent_id") if c not in used]
+    # Deduplication carries whole rows; a constant takes no room there and isn't read.
+    raw["policies"] = raw["policies"].withColumns({c: F.lit(None).cast("string") for c in unused})
+    return slim_mart(C.clean_tables(raw, orphans_too=True), columns)
+
+
+AGENT = ("agent_id", "agent_name")
+NET, COLLECTED = "net_written_premium", "collected_premium_total"
 
 
 def browser_mart(
@@ -246,12 +256,12 @@ def constraint_relationships(spark, data_dir):
 
 def top_agents_ranked(spark, data_dir):
     """Top five agents by net written premium, ties kept."""
-    return R.top_agents_ranked(mart(spark, data_dir))
+    return R.top_agents_ranked(mart(spark, data_dir, *AGENT, NET))
 
 
 def collected_by_line(spark, data_dir):
     """Collected premium per line of business, largest first."""
-    return R.collected_by_line(mart(spark, data_dir))
+    return R.collected_by_line(mart(spark, data_dir, "line_of_business", COLLECTED))
 
 
 def cancelled_and_reinstated(spark, data_dir):
@@ -261,37 +271,37 @@ def cancelled_and_reinstated(spark, data_dir):
 
 def agent_premium_totals(spark, data_dir):
     """Net written premium per agent id and name."""
-    return R.agent_premium_totals(mart(spark, data_dir))
+    return R.agent_premium_totals(mart(spark, data_dir, *AGENT, NET))
 
 
 def portfolio_kpis(spark, data_dir):
     """Policies, net written premium, collected premium and collection rate of the book."""
-    return R.portfolio_kpis(mart(spark, data_dir))
+    return R.portfolio_kpis(mart(spark, data_dir, NET, COLLECTED))
 
 
 def monthly_premium_trend(spark, data_dir):
     """Net written premium per inception month."""
-    return R.monthly_premium_trend(mart(spark, data_dir))
+    return R.monthly_premium_trend(mart(spark, data_dir, "inception_date", NET))
 
 
 def status_distribution(spark, data_dir):
     """Policies per status, most frequent first."""
-    return R.status_distribution(mart(spark, data_dir))
+    return R.status_distribution(mart(spark, data_dir, "status"))
 
 
 def inception_date_bounds(spark, data_dir):
     """Earliest and latest inception day, the default browser range."""
-    return R.inception_date_bounds(mart(spark, data_dir))
+    return R.inception_date_bounds(mart(spark, data_dir, "inception_date"))
 
 
 def filter_options(spark, data_dir):
     """Distinct agent names, statuses and lines offered as browser filters."""
-    return R.filter_options(mart(spark, data_dir))
+    return R.filter_options(mart(spark, data_dir, "agent_name", "status", "line_of_business"))
 
 
 def top_agents_by_name(spark, data_dir):
     """The ten agent names with the largest net written premium."""
-    return R.top_agents_by_name(mart(spark, data_dir))
+    return R.top_agents_by_name(mart(spark, data_dir, "agent_name", NET))
 
 
 def filter_inception_range(spark, data_dir, date_from=None, date_to=None):
@@ -357,12 +367,12 @@ def filtered_top_agent_names(
 
 def agent_collection_rate(spark, data_dir):
     """Net, collected and collection rate per agent id and name."""
-    return R.agent_collection_rate(mart(spark, data_dir))
+    return R.agent_collection_rate(mart(spark, data_dir, *AGENT, NET, COLLECTED))
 
 
 def collection_rate_by_line(spark, data_dir):
     """Net, collected and collection rate per line of business."""
-    return R.collection_rate_by_line(mart(spark, data_dir))
+    return R.collection_rate_by_line(mart(spark, data_dir, "line_of_business", NET, COLLECTED))
 
 
 def commission_by_agent(spark, data_dir):
@@ -405,7 +415,7 @@ def cash_totals_reconciliation(spark, data_dir):
 
 def premium_quantiles_by_line(spark, data_dir):
     """Approximate p50, p90 and p99 of net written premium per line."""
-    return R.premium_quantiles_by_line(mart(spark, data_dir))
+    return R.premium_quantiles_by_line(mart(spark, data_dir, "line_of_business", NET))
 
 
 def approx_paying_policies_by_month(spark, data_dir):
@@ -415,7 +425,7 @@ def approx_paying_policies_by_month(spark, data_dir):
 
 def policy_status_by_line(spark, data_dir):
     """Policies and net written premium per line and status."""
-    return R.policy_status_by_line(mart(spark, data_dir))
+    return R.policy_status_by_line(mart(spark, data_dir, "line_of_business", "status", NET))
 
 
 def agent_policy_counts(spark, data_dir):

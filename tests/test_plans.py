@@ -41,3 +41,16 @@ def test_filters_reach_the_stored_mart_scan(spark, data_root, tmp_path):
     assert "PushedFilters" in plan and "EqualTo(status,ACTIVE)" in plan and "inception_date" in plan
     assert "ReadSchema: struct<policy_id:string,line_of_business:string,insured_name:string" in plan
     assert "agent_id" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_headline_figures_read_only_what_they_sum(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(queries.portfolio_kpis(spark, os.path.join(data_root, "sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scans = plan.split("ReadSchema:")[1:]
+    assert len(scans) == 3 and "agents.parquet" not in plan
+    assert not any("insured_name" in scan.split("\n")[0] for scan in scans)
+    # One shuffle each to find first rows, and one for each of the two child tables by policy.
+    assert plan.count("Exchange hashpartitioning") == 5
