@@ -138,11 +138,10 @@ def disclosures(places: DataFrame, texts: DataFrame, min_contexts: int = MIN_CON
     pairs = pairs.groupBy("entity", "word").agg(F.sum("n").alias("n_near"), F.count(F.lit(1)).alias("contexts"))
     often = stored(pairs.where(F.col("contexts") >= min_contexts), "entity-words")
     counts = stored(corpus_counts(texts, often.select("word").distinct()), "word-counts")
-    n_all = counts.where("word is null").agg(F.max("n_word").alias("n_all"))
+    n_all = counts.where("word is null").agg(F.max("n_word")).first()[0] or 1
     entities = places.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    # One row, so this is no product of tables.
-    known = often.join(counts, "word").join(entities, "entity").join(F.broadcast(n_all), F.lit(True))
-    information = F.greatest(F.log(F.col("n_all") / F.col("n_entity")), F.lit(1e-9))
+    known = often.join(counts, "word").join(entities, "entity")
+    information = F.greatest(F.log(F.lit(n_all) / F.col("n_entity")), F.lit(1e-9))
     return known.select("entity", "word", (1 - F.log(F.col("n_word") / F.col("n_near")) / information).alias("disclosed"))
 
 

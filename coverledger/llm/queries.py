@@ -75,11 +75,10 @@ def mix_sources(docs: DataFrame, budget_share: float = 0.5, epochs: int = 2) ->
     A source that alone holds over a tenth of the documents is a "major" domain, so that it can't
     crowd out the many small ones.
     """
-    size = docs.groupBy("source").count()
-    total = size.agg(F.sum("count").alias("total"))
-    domain = F.when(F.col("count") > 0.1 * F.col("total"), "major").otherwise("minor")
-    domains = stored(size.join(F.broadcast(total), F.lit(True)).select(F.coalesce("source", F.lit("")).alias("_source"), domain.alias("_domain")), "domains")
-    placed = docs.withColumn("_source", F.coalesce("source", F.lit(""))).join(domains, "_source", "left").drop("_source")
+    source = F.coalesce("source", F.lit(""))
+    domain = F.when(F.col("count") > 0.1 * docs.count(), "major").otherwise("minor")
+    domains = stored(docs.groupBy(source.alias("_source")).count().select("_source", domain.alias("_domain")), "domains")
+    placed = docs.withColumn("_source", source).join(domains, "_source", "left").drop("_source")
     return mixing.mix(placed, ["_domain", "lang", "source"], [DOMAIN_WEIGHTS, LANG_WEIGHTS, {}], budget_share, epochs)
 
 
