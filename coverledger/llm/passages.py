@@ -3,14 +3,12 @@
 Minimisers pick some k-mers of each text, at least one of every few in a row. Each picked k-mer
 is matched with its first occurrence in the corpus, so a passage in many documents gives one match
 for each and not one for each pair. Matches between two documents are chained in text order with
-a cost for gaps; a Fenwick tree finds each match's best predecessor. The words along a chain are
-then aligned, which measures how alike the passages are and where they end.
+a cost for gaps; each match's best predecessor is sought among the few within reach. The words
+along a chain are then aligned, which measures how alike the passages are and where they end.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -65,29 +63,19 @@ def chains(at: list[int], ref: list[int], kmer: int = KMER, gap_cost: float = GA
     ``at`` ascends. Each match adds up to ``kmer`` words and pays for the words skipped since the
     match before it. Chains end where either text skips more than ``max_gap`` words.
     """
-    places = sorted(set(ref))
-    tree: list[tuple[float, int]] = [(0.0, -1)] * (len(places) + 1)
-    previous, waiting = [-1] * len(at), []
+    scores, previous, first = [], [-1] * len(at), 0
     for i, (a, r) in enumerate(zip(at, ref)):
-        # Matches at the same word can't follow each other, so they enter the tree together.
-        while waiting and at[waiting[0][1]] < a:
-            value, j, node = waiting.pop(0)
-            while node <= len(places):
-                tree[node] = max(tree[node], (value, j))
-                node += node & -node
-        rank = bisect_left(places, r)
-        best, node = (0.0, -1), rank
-        while node:
-            best = max(best, tree[node])
-            node -= node & -node
-        score = kmer
-        if best[1] >= 0:
-            j = best[1]
-            step = min(a - at[j], r - ref[j])
-            gained = best[0] - gap_cost * (a + r) + min(kmer, step)
-            if gained > 0 and a - at[j] <= max_gap and r - ref[j] <= max_gap:
-                previous[i], score = j, max(gained, min(kmer, step))
-        waiting.append((score + gap_cost * (a + r), i, rank + 1))
+        while a - at[first] > max_gap:
+            first += 1
+        best, score = 0.0, kmer
+        for j in range(first, i):
+            ahead, other = a - at[j], r - ref[j]
+            if ahead > 0 and 0 < other <= max_gap:
+                step = min(kmer, ahead, other)
+                gained = scores[j] + step - gap_cost * (ahead + other)
+                if gained > best:
+                    best, previous[i], score = gained, j, max(gained, step)
+        scores.append(score)
     found, used = [], set()
     for i in range(len(at) - 1, -1, -1):
         chain = []
@@ -124,6 +112,27 @@ def align(words: np.ndarray, other: np.ndarray, at: np.ndarray, ref: np.ndarray,
     return start, i, other_start, j, equal
 
 
+def alike_parts(
+    words: np.ndarray, other: np.ndarray, at: np.ndarray, ref: np.ndarray, kmer: int, min_words: int, similarity: float,
+) -> list[tuple[int, int, int, int, float]]:
+    """(start, end, other start, other end, similarity) of the passages along a chain.
+
+    A chain whose passages are not alike enough is split at its widest gap, as either side may be.
+    """
+    found, parts = [], [(at, ref)]
+    while parts:
+        at, ref = parts.pop()
+        *place, equal = align(words, other, at, ref, kmer)
+        longest = max(place[1] - place[0], place[3] - place[2])
+        if equal >= similarity * longest:
+            if place[1] - place[0] >= min_words:
+                found.append((*place, equal / longest))
+        elif len(at) > 1:
+            cut = int(np.argmax(np.maximum(np.diff(at), np.diff(ref)))) + 1
+            parts += [(at[:cut], ref[:cut]), (at[cut:], ref[cut:])]
+    return found
+
+
 def shared_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     min_words: int = MIN_WORDS, similarity: float = SIMILARITY, kmer: int = KMER, window: int = WINDOW,
@@ -203,9 +212,7 @@ def shared_passages(
             for row in batch.to_pylist():
                 at, ref = np.array(row["at"]) - row["skip"], np.array(row["ref"]) - row["other_skip"]
                 own, other = np.array(row["own"], np.int64), np.array(row["other"], np.int64)
-                start, end, other_start, other_end, equal = align(own, other, at, ref, kmer)
-                alike = equal / max(end - start, other_end - other_start)
-                if end - start >= min_words and alike >= similarity:
+                for start, end, other_start, other_end, alike in alike_parts(own, other, at, ref, kmer, min_words, similarity):
                     rows.append((row["doc_id"], start + row["skip"], end + row["skip"], row["source_id"],
                                  other_start + row["other_skip"], other_end + row["other_skip"], alike))
             yield pa.RecordBatch.from_arrays(

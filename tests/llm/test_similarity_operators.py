@@ -85,6 +85,16 @@ def test_shared_passages(spark):
     assert passages.shared_passages(docs.limit(0)).count() == 0
 
 
+def test_all_passages_of_a_pair_are_found(spark):
+    rng = np.random.default_rng(7)
+    fresh = lambda n: rng.integers(0, 10**6, n).astype(str).tolist()
+    head, body, tail, foot = fresh(200), fresh(300), fresh(60), fresh(60)
+    texts = [head + fresh(60) + body + fresh(90) + tail + fresh(38) + foot, head + fresh(60) + body + fresh(90) + tail + fresh(38) + foot]
+    docs = spark.createDataFrame([(i, " ".join(t), None, None) for i, t in enumerate(texts)], SCHEMA)
+    got = passages.shared_passages(docs).collect()
+    assert sorted((r["start"], r["end"]) for r in got) == [(0, 200), (260, 560), (650, 710), (748, 808)]
+
+
 def test_chain_prefers_close_matches_in_order():
     assert passages.chains([0, 5, 5, 9], [10, 3, 15, 19]) == [[0, 2, 3], [1]]
 
