@@ -5,6 +5,10 @@ is matched with its first occurrence in the corpus, so a passage in many documen
 for each and not one for each pair. Matches between two documents are chained in text order with
 a cost for gaps; each match's best predecessor is sought among the few within reach. The words
 along a chain are then aligned, which measures how alike the passages are and where they end.
+
+A passage of frequent lines may have each line's first occurrence in another document, so that no
+chain gets long enough. Where all k-mers of a long run of words are repeated, runs of the least
+passage length are therefore matched as a whole, and what they add is reported too.
 """
 
 from __future__ import annotations
@@ -12,12 +16,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverledger.llm.filters import code_filter, passes
 from coverledger.llm.tables import stored, text_rows
-from coverledger.llm.words import mix, shingles, text_slices, word_hashes
+from coverledger.llm.words import mix, runs, shingles, text_slices, word_hashes
 
 KMER, WINDOW = 8, 12
 MIN_WORDS, SIMILARITY = 50, 0.8
@@ -43,18 +47,28 @@ def minimisers(grams: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray
     return np.flatnonzero(picked)
 
 
-def numbered(grams: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Tell a k-mer's first, second and later occurrences in a text apart.
+def numbered(grams: np.ndarray, doc: np.ndarray, at: np.ndarray, kmer: int = KMER) -> np.ndarray:
+    """Each k-mer's number, from 0, in a run of equal k-mers that overlap or touch.
 
-    Then a run of one repeated word matches another such run step by step.
+    With it, a run of one repeated word matches another such run step by step, while a second copy
+    of a passage further on in a text matches like the first.
     """
-    order = np.lexsort((grams, doc))
+    order = np.lexsort((at, grams, doc))
     again = np.zeros(len(grams), bool)
-    again[1:] = (grams[order][1:] == grams[order][:-1]) & (doc[order][1:] == doc[order][:-1])
+    again[1:] = (np.diff(doc[order]) == 0) & (grams[order][1:] == grams[order][:-1]) & (np.diff(at[order]) <= kmer)
     place = np.arange(len(grams))
     nth = np.empty(len(grams), np.uint64)
     nth[order] = place - np.maximum.accumulate(np.where(again, 0, place))
-    return mix(grams + nth)
+    return nth
+
+
+def free_space(at: np.ndarray, doc: np.ndarray, sizes: np.ndarray, kmer: int = KMER) -> tuple[np.ndarray, np.ndarray]:
+    """For each picked k-mer, the words around it (from, to) that hold no other picked k-mer as a whole beside it."""
+    same = np.diff(doc) == 0
+    low, high = np.zeros(len(at), np.int64), sizes[doc]
+    low[1:][same] = at[:-1][same] + 1
+    high[:-1][same] = at[1:][same] + kmer - 1
+    return low, high
 
 
 def chains(at: list[int], ref: list[int], kmer: int = KMER, gap_cost: float = GAP_COST, max_gap: int = MAX_GAP) -> list[list[int]]:
@@ -133,6 +147,72 @@ def alike_parts(
     return found
 
 
+def uncovered(found: list[tuple], equal: list[tuple]) -> list[tuple]:
+    """The fewest passages of ``equal`` that hold all its words not in ``found``; each starts with (start, end)."""
+    found, equal = sorted(found), sorted(equal)
+    chosen, best, reached, at, i, j = [], None, 0, 0, 0, 0
+    while True:
+        while i < len(found) and found[i][0] <= at:
+            reached, i = max(reached, found[i][1]), i + 1
+        while j < len(equal) and equal[j][0] <= at:
+            best, j = equal[j] if best is None or equal[j][1] > best[1] else best, j + 1
+        if reached > at:
+            at = reached
+        elif best and best[1] > at:
+            chosen.append(best)
+            at = best[1]
+        elif j < len(equal):
+            at = equal[j][0]
+        else:
+            return chosen
+
+
+def repeated_regions(matches: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, regions): where in a text ``min_words`` or more words hold repeated k-mers only."""
+    along = Window.partitionBy("doc_id").orderBy("at")
+    begins = F.coalesce(F.col("low") > F.lag("at").over(along) + 1, F.lit(True))
+    return (
+        matches.where("low is not null").select("doc_id", "at", "low", "high", begins.cast("int").alias("begins"))
+        .withColumn("region", F.sum("begins").over(along))
+        .groupBy("doc_id", "region").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .where(F.col("high") - F.col("low") >= min_words)
+        .groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("regions"))
+    )
+
+
+def equal_passages(words: DataFrame, min_words: int) -> DataFrame:
+    """Passages of ``min_words`` or more equal words in the regions of ``words``, each with its first occurrence."""
+
+    def pick(batches):
+        for batch in batches:
+            docs, places, grams = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+            for doc, words, regions in zip(batch.column("doc_id").to_pylist(), batch.column("words"), batch.column("regions").to_pylist()):
+                codes = runs(words.values.to_numpy().view(np.uint64), min_words)
+                for region in regions:
+                    part = codes[region["low"] : max(0, region["high"] - min_words + 1)]
+                    grams.append(part)
+                    places.append(region["low"] + np.arange(len(part)))
+                    docs.append(np.full(len(part), doc))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(docs)), pa.array(np.concatenate(places))],
+                ["gram", "doc_id", "at"],
+            )
+
+    held = stored(words.where("regions is not null").mapInArrow(pick, "gram long, doc_id long, at long"), "runs")
+    firsts = stored(
+        held.groupBy("gram").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("most"))
+        .where("first.doc_id < most").select("gram", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("ref")), "first-runs"
+    )
+    same = held.join(firsts, "gram").where("doc_id != source_id").select("doc_id", "source_id", "at", (F.col("ref") - F.col("at")).alias("shift"))
+    step = F.dense_rank().over(Window.partitionBy("doc_id", "source_id", "shift").orderBy("at"))
+    return (
+        same.withColumn("passage", F.col("at") - step).groupBy("doc_id", "source_id", "shift", "passage")
+        .agg(F.min("at").alias("start"), (F.max("at") + min_words).alias("end"))
+        .select("doc_id", "start", "end", "source_id", (F.col("start") + F.col("shift")).alias("source_start"),
+                (F.col("end") + F.col("shift")).alias("source_end"), F.lit(1.0).alias("similarity"))
+    )
+
+
 def shared_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     min_words: int = MIN_WORDS, similarity: float = SIMILARITY, kmer: int = KMER, window: int = WINDOW,
@@ -141,7 +221,8 @@ def shared_passages(
 
     The document ``doc_id`` repeats words ``start`` to ``end`` (exclusive, from 0) from the
     passage of ``source_id``. Passages have ``min_words`` words or more, and a share of
-    ``similarity`` of the longer one's words is equal. Words are separated by white space and A-Z
+    ``similarity`` of the longer one's words is equal. All words of a passage that an earlier
+    document holds unchanged are in some row. Words are separated by white space and A-Z
     counts as a-z. Documents with a null id can't be named and are left out; rows that repeat an
     id count as one document, which doesn't repeat itself. Null and empty texts, texts under
     ``min_words`` and empty tables give no rows. Other columns are ignored.
@@ -152,20 +233,30 @@ def shared_passages(
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for begin, end, data, offsets in text_slices(batch.column("text")):
-                grams, bounds = shingles(*word_hashes(data, offsets)[::2], kmer)
-                at = minimisers(grams, bounds, window)
-                doc = np.searchsorted(bounds, at, "right") - 1
+                codes, _, first_words = word_hashes(data, offsets)
+                grams, bounds = shingles(codes, first_words, kmer)
+                picked = minimisers(grams, bounds, window)
+                doc = np.searchsorted(bounds, picked, "right") - 1
+                at = picked - bounds[doc]
+                nth = numbered(grams[picked], doc, at, kmer)
+                # Later k-mers of a run of one word say nothing about where repeated text ends.
+                single = nth == 0
+                low, high = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+                low[single], high[single] = free_space(at[single], doc[single], np.diff(first_words), kmer)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(numbered(grams[at], doc).view(np.int64)), pa.array(ids[begin:end][doc]), pa.array((at - bounds[doc]).astype("int32"))],
-                    ["seed", "doc_id", "at"],
+                    [pa.array(mix(grams[picked] + nth).view(np.int64)), pa.array(ids[begin:end][doc]), pa.array(at.astype("int32")),
+                     *(pa.array(c.astype("int32"), mask=~single) for c in (low, high))],
+                    ["seed", "doc_id", "at", "low", "high"],
                 )
 
-    seeds = stored(source.mapInArrow(pick, "seed long, doc_id long, at int"), "seeds")
+    seeds = stored(source.mapInArrow(pick, "seed long, doc_id long, at int, low int, high int"), "seeds")
     firsts = (
         seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("most"))
         .where("first.doc_id < most").select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("ref"))
     )
-    matches = stored(seeds.join(firsts, "seed").where("doc_id != source_id").select("doc_id", "source_id", "at", "ref"), "matches")
+    repeated = stored(seeds.join(firsts, "seed").drop("seed"), "matches")
+    regions = stored(repeated_regions(repeated, min_words), "regions")
+    matches = repeated.where("doc_id != source_id").select("doc_id", "source_id", "at", "ref")
     tasks = max(1, matches.count() // TASK_MATCHES)
 
     def chain(part: pd.DataFrame) -> pd.DataFrame:
@@ -182,7 +273,7 @@ def shared_passages(
         matches.groupBy(F.pmod(F.xxhash64("doc_id", "source_id"), F.lit(tasks)))
         .applyInPandas(chain, "doc_id long, source_id long, at array<int>, ref array<int>"), "chains"
     )
-    involved = chained.select("doc_id").union(chained.select("source_id")).distinct()
+    involved = chained.select("doc_id").union(chained.select("source_id")).union(regions.select("doc_id")).distinct()
     wanted = code_filter(involved.select(F.shiftleft("doc_id", 42).alias("code")))
 
     def read(batches):
@@ -197,7 +288,8 @@ def shared_passages(
                 })
 
     words = stored(
-        source.mapInArrow(read, "doc_id long, words array<long>").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
+        source.mapInArrow(read, "doc_id long, words array<long>").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        .join(regions, "doc_id", "left"),
         "words",
     )
 
@@ -222,10 +314,19 @@ def shared_passages(
 
     own, skip = around("at")
     other, other_skip = around("ref")
-    found = chained.join(words, "doc_id").select("doc_id", "source_id", "at", "ref", own.alias("own"), skip.alias("skip"))
-    found = found.join(words.withColumnRenamed("doc_id", "source_id"), "source_id").select(
+    found = chained.join(words.drop("regions"), "doc_id").select("doc_id", "source_id", "at", "ref", own.alias("own"), skip.alias("skip"))
+    found = found.join(words.drop("regions").withColumnRenamed("doc_id", "source_id"), "source_id").select(
         "doc_id", "source_id", "at", "ref", "own", "skip", other.alias("other"), other_skip.alias("other_skip")
     )
-    return found.mapInArrow(
-        measure, "doc_id long, start long, end long, source_id long, source_start long, source_end long, similarity double"
-    ).distinct()
+    fields = "doc_id long, start long, end long, source_id long, source_start long, source_end long, similarity double"
+    found = found.mapInArrow(measure, fields).distinct().withColumn("chained", F.lit(True))
+
+    def complete(part: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for doc, group in part.groupby("doc_id", sort=False):
+            sides = [list(group[group["chained"] == c].iloc[:, 1:7].itertuples(index=False, name=None)) for c in (True, False)]
+            rows += [(doc, *row) for row in sides[0] + uncovered(*sides)]
+        return pd.DataFrame(rows, columns=part.columns[:7])
+
+    both = found.union(equal_passages(words, min_words).withColumn("chained", F.lit(False)))
+    return both.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(tasks))).applyInPandas(complete, fields)

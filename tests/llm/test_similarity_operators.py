@@ -95,6 +95,22 @@ def test_all_passages_of_a_pair_are_found(spark):
     assert sorted((r["start"], r["end"]) for r in got) == [(0, 200), (260, 560), (650, 710), (748, 808)]
 
 
+def test_passages_of_frequent_lines_and_second_copies_are_found(spark):
+    rng = np.random.default_rng(8)
+    fresh = lambda n: rng.integers(0, 10**6, n).astype(str).tolist()
+    lines, copied = [fresh(15) for _ in range(4)], fresh(70)
+    texts = [fresh(40) + line + fresh(40) for line in lines]
+    texts += [fresh(30) + sum(lines, []) + fresh(30), fresh(50) + sum(lines, []) + fresh(9)]
+    texts += [copied + fresh(20), copied + fresh(200) + copied, ["x"] * 52 + fresh(60), fresh(60) + ["x"] * 50 + fresh(9)]
+    docs = spark.createDataFrame([(i, " ".join(t), None, None) for i, t in enumerate(texts)], SCHEMA)
+    got = passages.shared_passages(docs).collect()
+    assert sorted(tuple(r)[:4] for r in got) == [(5, 50, 110, 4), (7, 0, 70, 6), (7, 270, 340, 6), (9, 60, 110, 8)]
+
+
+def test_only_passages_with_new_words_are_added():
+    assert passages.uncovered([(0, 60)], [(5, 55), (20, 70), (30, 90), (200, 250)]) == [(30, 90), (200, 250)]
+
+
 def test_chain_prefers_close_matches_in_order():
     assert passages.chains([0, 5, 5, 9], [10, 3, 15, 19]) == [[0, 2, 3], [1]]
 
