@@ -23,7 +23,6 @@ from coverledger.llm.words import text_slices
 
 ORDER = 4
 QUANTILE = 0.995
-TRUSTED_ROWS = 50_000
 # One in so many trusted documents sets the limits and isn't learned from.
 HELD_OUT = 5
 BLOCK_BYTES = 8 << 20
@@ -147,14 +146,13 @@ def score(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]], lang_col: s
 
 def judge(
     docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", text_col: str = "text",
-    quantile: float = QUANTILE, trusted_rows: int = TRUSTED_ROWS,
+    quantile: float = QUANTILE,
 ) -> DataFrame:
     """All columns of ``docs`` with ``_perplexity`` (of a byte) and ``_good``.
 
-    ``trusted`` holds ids of good documents in its column ``id_col``; the model learns from
-    ``trusted_rows`` of them at most, chosen by hash. Documents are good unless their perplexity
-    exceeds the quantile of trusted ones in their language, measured on the
-    one in ``HELD_OUT`` that the model didn't learn from. In a language without trusted
+    ``trusted`` holds ids of good documents in its column ``id_col``. Documents are good unless
+    their perplexity exceeds the quantile of trusted ones in their language, measured on the one in
+    ``HELD_OUT`` that the model didn't learn from; it learns from all others. In a language without trusted
     text all are good and perplexity is null; a null language is a language too. Null and empty
     texts have the average perplexity of trusted text. Repeated rows and null ids are judged like
     others. An empty table gives an empty result. Columns of ``docs`` with names like the new ones
@@ -163,13 +161,13 @@ def judge(
     docs = docs.drop("_perplexity", "_good", "_cost", "_bytes", "_lang", "_mean", "_limit")
     show_package_to_workers(docs.sparkSession)
     ids = trusted.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    ids = stored(ids.orderBy(F.xxhash64(id_col)).limit(trusted_rows), "trusted-ids")
     held_out = F.pmod(F.xxhash64(F.lit("held out"), id_col), F.lit(HELD_OUT)) == 0
-    sample = docs.join(F.broadcast(ids), id_col).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), held_out.alias("held_out")
+    known = stored(
+        docs.join(ids, id_col, "left_semi").select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), held_out.alias("held_out")),
+        "trusted-texts",
     )
-    model = train(sample.where("not held_out"))
-    costs = stored(score(sample.where("held_out"), model).select(F.coalesce("lang", F.lit("")).alias("_lang"), "_cost", "_bytes"), "trusted-costs")
+    model = train(known.where("not held_out"))
+    costs = stored(score(known.where("held_out"), model).select(F.coalesce("lang", F.lit("")).alias("_lang"), "_cost", "_bytes"), "trusted-costs")
     mean = costs.groupBy("_lang").agg((F.sum("_cost") / F.greatest(F.sum("_bytes"), F.lit(1))).alias("_mean"))
     perplexity = F.exp((F.col("_cost") + PRIOR_BYTES * F.col("_mean")) / (F.col("_bytes") + PRIOR_BYTES))
     limits = stored(

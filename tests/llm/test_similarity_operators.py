@@ -132,6 +132,17 @@ def test_quality_tells_prose_from_noise(spark):
     assert quality.judge(docs.limit(0), trusted.limit(0)).count() == 0
 
 
+def test_rare_language_keeps_its_limit_beside_a_large_one(spark):
+    rng = np.random.default_rng(9)
+    prose = [" ".join(rng.choice(["lorem", "ipsum", "dolor", "amet"], 80)) for _ in range(40)]
+    noise = ["".join(chr(c) for c in rng.integers(33, 126, 300)) for _ in range(10)]
+    rare = spark.createDataFrame([(-1 - i, t, "la", None) for i, t in enumerate(prose + noise)], SCHEMA)
+    large = spark.range(2_000_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit("en").alias("lang"), F.lit(None).cast("string").alias("node"))
+    docs = large.union(rare)
+    got = quality.judge(docs, docs.where("doc_id >= -40"), quantile=1.0).where("lang = 'la' and doc_id < -40").collect()
+    assert len(got) == 10 and not any(r["_good"] for r in got)
+
+
 def test_shortage_goes_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 100.0), ("b", "x", 100.0)], "d string, s string, capacity double")
     share = lambda budget: {(r["d"], r["s"]): round(r["budget"], 6) for r in mixing.budgets(leaves, ["d", "s"], [{}, {}], budget).collect()}
