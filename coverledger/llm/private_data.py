@@ -68,21 +68,25 @@ def base_entities(text: str) -> list[tuple[int, int, int]]:
 
 
 def revealing_places(text: str, entities: list[tuple[int, int, int]]) -> list[dict]:
-    """The words next to each entity: codes of entity, word and the word's own neighbours, start, end.
+    """The words next to each entity: codes of entity, word and context, start, end.
 
-    The neighbours tell independent texts from copies of one text.
+    The context tells independent texts from copies of one text. It is made of the word's own
+    neighbours and of all words up to twice as far from the entity as the words that count as near,
+    so that a fixed phrase has as many contexts as texts around it.
     """
     words = [(m.start(), m.end()) for m in WORD.finditer(text)]
     starts = [w[0] for w in words]
     codes = word_hashes(*text_buffer(pa.array([text])))[0]
     around = np.concatenate([[0], codes, [0]]).astype(np.uint64)
-    context = (mix(around[:-2]) + around[2:]).view(np.int64)
+    neighbours = mix(around[:-2]) + around[2:]
     codes = codes.view(np.int64)
     own = {i for a, b, _ in entities for i in range(max(0, bisect(starts, a) - 1), bisect_left(starts, b))}
     found = []
     for begin, end, _ in entities:
         name = int.from_bytes(hashlib.blake2b(text[begin:end].lower().encode(), digest_size=8).digest(), "big", signed=True)
         first, last = max(0, bisect(starts, begin) - 1), bisect_left(starts, end)
+        wide = codes[max(0, first - 2 * NEAR_WORDS) : last + 2 * NEAR_WORDS].tobytes()
+        context = (neighbours ^ np.frombuffer(hashlib.blake2b(wide, digest_size=8).digest(), np.uint64)).view(np.int64)
         for i in range(max(0, first - NEAR_WORDS), min(len(words), last + NEAR_WORDS)):
             if i not in own:
                 found.append({
@@ -132,7 +136,7 @@ def corpus_counts(texts: DataFrame, words: DataFrame) -> DataFrame:
 def disclosures(places: DataFrame, texts: DataFrame, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
     """(entity, word, disclosed): the share of an entity's information that a word near it discloses.
 
-    Pairs seen with fewer than ``min_contexts`` different neighbours prove nothing and are left out.
+    Pairs seen in fewer than ``min_contexts`` different contexts prove nothing and are left out.
     """
     pairs = places.groupBy("entity", "word", "context").agg(F.count(F.lit(1)).alias("n"))
     pairs = pairs.groupBy("entity", "word").agg(F.sum("n").alias("n_near"), F.count(F.lit(1)).alias("contexts"))
