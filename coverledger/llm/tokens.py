@@ -2,13 +2,14 @@
 
 A corpus repeats its words, so each distinct piece of text is encoded once per worker and then
 looked up. Texts are cut only where no pre-tokenizer in use can join the two sides: before ASCII
-white space that follows other text, and between an ASCII letter and ASCII punctuation. Strings
-of special tokens inside a text are ordinary text.
+white space that follows other text, and between an ASCII letter and ASCII punctuation. The few
+texts that hold the string of an added token, such as an end marker, go through the library itself.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 
 import numpy as np
@@ -80,6 +81,11 @@ class BatchEncoder:
         self.normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.tokenise = tokenizer.model.tokenize
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.tokenizer = tokenizer
+        added = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(map(re.escape, added))) if added else None
         # What the pre-tokenizer makes of the space before a plain word.
         self.space = self.split(self.normalise(" x"))[0][0][:-1]
         self.cache_bits = cache_bits
@@ -115,6 +121,19 @@ class BatchEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row (little-endian unsigned 32-bit) and where each text's begin."""
+        ids, begins = self._encode_pieces(data, offsets)
+        found = [place for m in self.added.finditer(data.tobytes()) for place in (m.start(), m.end() - 1)] if self.added else []
+        if not found:
+            return ids, begins
+        parts, sizes, done = [], np.diff(begins), 0
+        for i in np.unique(np.searchsorted(offsets, found, "right") - 1).tolist():
+            text = data[offsets[i] : offsets[i + 1]].tobytes().decode()
+            own = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            parts += [ids[begins[done] : begins[i]], own]
+            sizes[i], done = len(own), i + 1
+        return np.concatenate([*parts, ids[begins[done] :]]), np.concatenate([[0], np.cumsum(sizes)])
+
+    def _encode_pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
             return np.empty(0, "<u4"), np.zeros(len(offsets), np.int64)
         cuts = _cuts(data, offsets)
