@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverledger.llm import credentials, exact, forest, mixing, near, packing, passages, private_data, quality, token_store
+from coverledger.llm import credentials, exact, forest, mixing, near, packing, passages, private_data, quality, token_counts, token_store
 from coverledger.llm.tables import read_table, stored
 from coverledger.llm.tokens import tokenizer_file
 from coverledger.session import fresh_work_dir
@@ -26,6 +26,11 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_store.token_positions(spark, path)
 
 
+def counted_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each document, and which documents exceed 1024."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal texts; the latest document of each stays."""
     return exact.exact_duplicates(read_table(spark, data_dir, "documents"), keep="largest")

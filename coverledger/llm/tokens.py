@@ -28,7 +28,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where the pieces of text start."""
     white = WHITE[data]
     cut = np.zeros(len(data), bool)
@@ -98,23 +98,28 @@ class BatchEncoder:
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces in their order.
 
-        A plain lower-case word is one part as it is. Other words after a space go through the
-        pre-tokenizer together: a comma after a letter and before white space is always a part
-        of its own, so it can stand between them.
+        A plain lower-case word is one part as it is. Other ASCII words after a space go through
+        the pre-tokenizer together: a comma after an ASCII letter and before white space is always
+        a part of its own, so it can stand between them. Normalising may end other words in a
+        combining mark, which a comma would join, so they go one by one.
         """
-        worded = [t for t in pieces if t[0] == " " and t[-1].isalpha() and "," not in t and not self._plain(t)]
+        worded = [t for t in pieces if self._worded(t) and not self._plain(t)]
         parts = iter(self.split(self.normalise(",".join([*worded, ""]))))
         for text in pieces:
             if self._plain(text):
                 self.ids.extend([t.id for t in self.tokenise(self.space + text[1:])])
             else:
-                together = text[0] == " " and text[-1].isalpha() and "," not in text
+                together = self._worded(text)
                 for part, _ in parts if together else self.split(self.normalise(text)):
                     if together and part == ",":
                         break
                     self.ids.extend([t.id for t in self.tokenise(part)])
             self.starts.append(len(self.ids))
 
+    @staticmethod
+    def _worded(text: str) -> bool:
+        return text[0] == " " and text.isascii() and text[-1].isalpha() and "," not in text
+
     @staticmethod
     def _plain(text: str) -> bool:
         return text[0] == " " and text.isascii() and text[1:].isalpha() and text.islower()
@@ -136,7 +141,7 @@ class BatchEncoder:
     def _encode_pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
             return np.empty(0, "<u4"), np.zeros(len(offsets), np.int64)
-        cuts = _cuts(data, offsets)
+        cuts = piece_starts(data, offsets)
         keys = hash_segments(data, BYTE_VALUES, cuts)
         entry = self.table.find(keys)
         new = np.flatnonzero(entry < 0)
