@@ -4,6 +4,9 @@
     python -m coverledger query top_agents_ranked --input /data/book --output /reports/top --format csv
     python -m coverledger query policy_detail --input /data/book --output /reports/detail \\
         --set status=ACTIVE --set date_from=2024-01-01 --set date_to=2024-12-31
+    python -m coverledger dashboard --input /data/book --output /reports/board --status ACTIVE \\
+        --date-from 2024-01-01 --date-to 2024-12-31
+    python -m coverledger unused-folders --store /warehouse/book --days 7
     python -m coverledger list
 """
 
@@ -11,11 +14,16 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 
 from coverledger import queries
 from coverledger.plans.jobs import run_full_refresh
 from coverledger.session import build_session
+from coverledger.sources.csv import write_csv
+from coverledger.sources.tables import TableStore
+
+DASHBOARD_OPTIONS = ("date_from", "date_to", "agent_name", "status", "line_of_business", "export_time")
 
 
 def _query_names() -> list[str]:
@@ -44,6 +52,14 @@ def main(argv: list[str] | None = None) -> int:
     query.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
                        help="a parameter of the query, such as a filter or as_of; may be repeated")
+    board = sub.add_parser("dashboard", help="all dashboard figures and the detail export for some filters")
+    board.add_argument("--input", required=True)
+    board.add_argument("--output", required=True, help="folder for the figures (report), the export and the filtered mart")
+    for name in DASHBOARD_OPTIONS:
+        board.add_argument("--" + name.replace("_", "-"))
+    unused = sub.add_parser("unused-folders", help="list stored table versions that nothing needs any more")
+    unused.add_argument("--store", required=True)
+    unused.add_argument("--days", type=float, default=7, help="age from which versions are listed")
     sub.add_parser("list", help="list the query names")
     args = parser.parse_args(argv)
 
@@ -54,6 +70,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "full-refresh":
         counts = run_full_refresh(spark, args.input, args.store, args.as_of, args.input_format, args.strict)
         counts.show(truncate=False)
+    elif args.command == "dashboard":
+        chosen = {name: getattr(args, name) for name in DASHBOARD_OPTIONS}
+        report = queries.dashboard_report(spark, args.input, **chosen, output=args.output)
+        write_csv(report.repartition(1).sortWithinPartitions("panel", "position"), os.path.join(args.output, "report"))
+    elif args.command == "unused-folders":
+        print("\n".join(TableStore(spark, args.store).unused_folders(args.days * 86400)))
     else:
         function = getattr(queries, args.name)
         given = dict(item.split("=", 1) for item in args.set)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverledger.schemas import SOURCE_BLOCK, SOURCE_FILE, SOURCE_POS
+from coverledger.schemas import ORDER_COLUMNS, SOURCE_BLOCK, SOURCE_FILE, SOURCE_POS
 
 OCCURRENCE = "occurrence"
 
@@ -26,13 +26,37 @@ def null_safe_key(col: Column, prefix: str) -> list[Column]:
     ]
 
 
-def with_occurrence(df: DataFrame, key: str, out: str = OCCURRENCE) -> DataFrame:
+def text_key(col: Column) -> Column:
+    """One non-null text per key value, NULL included."""
+    return F.concat(F.when(col.isNull(), F.lit("-")).otherwise(F.lit("=")), F.coalesce(col.cast("string"), F.lit("")))
+
+
+def with_occurrence(df: DataFrame, key: str, out: str = OCCURRENCE, source: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the row's position among rows with the same ``key`` in arrival order.
 
-    One shuffle of the table by (key, file, block) numbers rows inside each block and counts the
+    Few keys repeat. A count of the keys alone finds those that do, and only their rows are
+    numbered; every other row is the first of its key. The numbers return to the rows by their
+    place in the input, which no two rows share, so no key can crowd a task. ``source`` may name
+    the input that ``df`` was made from, whose keys are cheaper to read.
+    """
+    rows = (df if source is None else source).select(key, *ORDER_COLUMNS)
+    keys = rows.select(text_key(F.col(key)).alias("_key")).groupBy("_key").count().where("count > 1")
+    # Joined on another text than the one that was counted, so AQE can split a hot key.
+    again = F.concat(F.lit("k"), text_key(F.col(key))) == F.col("_again")
+    repeated = rows.join(keys.select(F.concat(F.lit("k"), "_key").alias("_again")), again, "left_semi")
+    places = {c: f"_at{c}" for c in ORDER_COLUMNS}
+    numbers = _numbered(repeated, key, out).select(out, *[F.col(c).alias(a) for c, a in places.items()])
+    same = [F.col(c) == F.col(a) for c, a in places.items()]
+    return df.join(numbers, same, "left").withColumn(out, F.coalesce(out, F.lit(1).cast("long"))).drop(*places.values())
+
+
+def _numbered(df: DataFrame, key: str, out: str) -> DataFrame:
+    """Number the rows of each key.
+
+    One shuffle of the rows by (key, file, block) numbers rows inside each block and counts the
     block's rows. Only one row per (key, block) then travels to a second, narrow shuffle by key
     that turns counts into offsets; joining the offsets back on (key, file, block) reuses the
-    first shuffle's partitioning, so the table itself moves once.
+    first shuffle's partitioning, so the rows themselves move once.
     """
     kv, kn = "_occ_k_v", "_occ_k_n"
     base = df.select("*", *null_safe_key(F.col(key), "_occ_k"))

@@ -4,7 +4,7 @@ NULL matches NULL here, as the upstream tooling did: a NULL child value has a pa
 some parent value is NULL. Every join is an ordinary equi-join on two non-null columns, so AQE
 may broadcast a side that proves small at run time. Skew is handled per use: filters are semi
 joins whose sides are plain shuffles (AQE splits a hot child value), counts aggregate the child
-per value before joining, and per-row flags join a deduplicated key set.
+per value before joining, and per-row flags are left joins whose sides are shuffled alike.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverledger.operators.identity import null_safe_key
+from coverledger.operators.identity import null_safe_key, text_key
 
 
 def distinct_keys(parent: DataFrame, parent_col: str, prefix: str) -> DataFrame:
@@ -28,17 +28,16 @@ def with_parent_flag(
 ) -> DataFrame:
     """Add boolean ``out``: True when the child's value occurs among the parent's values.
 
-    The rows with a parent come from a semi join and the others from an anti join, both against
-    the parent rows as they are, so every child row appears once and AQE can split a hot child
-    value in either join.
+    One left join with the distinct parent values. They are joined on a text derived from the
+    columns that made them distinct, so both sides are shuffled for the join and AQE can split a
+    hot child value.
     """
-    pfx, cfx = f"_{out}_p", f"_{out}_c"
-    keys = parent.select(*null_safe_key(F.col(parent_col), pfx))
-    c = child.select("*", *null_safe_key(F.col(child_col), cfx))
-    cond = (F.col(f"{cfx}_v") == F.col(f"{pfx}_v")) & (F.col(f"{cfx}_n") == F.col(f"{pfx}_n"))
-    found = c.join(keys, cond, "left_semi").withColumn(out, F.lit(True))
-    missing = c.join(keys, cond, "left_anti").withColumn(out, F.lit(False))
-    return found.unionByName(missing).drop(f"{cfx}_v", f"{cfx}_n")
+    pfx, key = f"_{out}_p", f"_{out}_k"
+    keys = distinct_keys(parent, parent_col, pfx).select(
+        text_key(F.when(~F.col(f"{pfx}_n"), F.col(f"{pfx}_v"))).alias(pfx)
+    )
+    keyed = child.withColumn(key, text_key(F.col(child_col)))
+    return keyed.join(keys, F.col(key) == F.col(pfx), "left").withColumn(out, F.col(pfx).isNotNull()).drop(key, pfx)
 
 
 def with_parent_flag_lookup(
@@ -63,10 +62,12 @@ def with_parent_flag_lookup(
     )
 
 
-def keep_with_parent(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+def keep_with_parent(
+    child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, how: str = "left_semi"
+) -> DataFrame:
     """Child rows whose value occurs among the parent's values (NULL matching NULL).
 
-    A semi join returns each child row at most once however often a parent value repeats, so the
+    With ``how="left_anti"``, the other rows. A semi join returns each child row at most once however often a parent value repeats, so the
     parent side is not deduplicated first: both sides then reach the join as plain shuffles,
     which is what AQE needs to split a hot child value over several tasks.
     """
@@ -74,7 +75,7 @@ def keep_with_parent(child: DataFrame, child_col: str, parent: DataFrame, parent
     keys = parent.select(*null_safe_key(F.col(parent_col), pfx))
     c = child.select("*", *null_safe_key(F.col(child_col), cfx))
     cond = (F.col(f"{cfx}_v") == F.col(f"{pfx}_v")) & (F.col(f"{cfx}_n") == F.col(f"{pfx}_n"))
-    return c.join(keys, cond, "left_semi").drop(f"{cfx}_v", f"{cfx}_n")
+    return c.join(keys, cond, how).drop(f"{cfx}_v", f"{cfx}_n")
 
 
 def count_without_parent(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
@@ -88,3 +89,17 @@ def count_without_parent(child: DataFrame, child_col: str, parent: DataFrame, pa
     cond = (F.col("_cv_v") == F.col("_pv_v")) & (F.col("_cv_n") == F.col("_pv_n"))
     missing = per_value.join(keys, cond, "left_anti")
     return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("failed_rows"))
+
+
+def without_received(rows: DataFrame, received: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` isn't among those received before; NULL keys are one value.
+
+    The history is first cut to the keys of these rows. They are few, so Spark can broadcast them
+    and neither shuffles nor sorts the history.
+    """
+    new = distinct_keys(rows, key, "_n")
+    old = received.select(*null_safe_key(F.col(key), "_o"))
+    same = (F.col("_n_v") == F.col("_o_v")) & (F.col("_n_n") == F.col("_o_n"))
+    known = old.join(new, same, "left_semi").distinct()
+    keyed = rows.select("*", *null_safe_key(F.col(key), "_n"))
+    return keyed.join(known, same, "left_anti").drop("_n_v", "_n_n")

@@ -121,7 +121,7 @@ def audit_table(
         df = with_parent_flag(df, spec.parent_column, policies, "policy_id", HAS_POLICY)
     if table == "policies" and with_agent_flag and agents is not None:
         df = with_parent_flag(df, "agent_id", agents, "agent_id", AGENT_KNOWN)
-    df = _with_parsed_dates(with_occurrence(df, spec.key), spec.date_columns)
+    df = _with_parsed_dates(with_occurrence(df, spec.key, source=raw), spec.date_columns)
     return df.withColumn(REASON, reason_column(table, df))
 
 

@@ -30,11 +30,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 # Single steps on a numbered table (a column ``occurrence`` is present).
 
-def dedup_first(numbered: DataFrame) -> DataFrame:
-    """The first row in arrival order of each key (all NULL keys are one key)."""
-    return numbered.where(F.col(OCCURRENCE) == 1)
-
-
 def first_rows(raw: DataFrame, key: str, partition_by_key: bool = True) -> DataFrame:
     """The first row in arrival order of each key, as one aggregation.
 
@@ -98,10 +93,11 @@ def identities(frames: dict[str, DataFrame]) -> DataFrame:
 
 def single_step(raw: dict[str, DataFrame], step: str) -> DataFrame:
     """Identities of the uncleaned rows that one cleaning step keeps, on the tables it applies to."""
-    n = numbered_inputs(raw)
     if step == "dedup":
-        kept = {t: dedup_first(n[t]) for t in INPUT_ORDER}
-    elif step == "orphans":
+        # The first copies are the distinct keys; no row needs a number.
+        return identities({t: raw[t].select(INPUTS[t].key).distinct().withColumn(OCCURRENCE, F.lit(1)) for t in INPUT_ORDER})
+    n = numbered_inputs(raw)
+    if step == "orphans":
         kept = {t: drop_orphans(n[t], raw["policies"]) for t in ("endorsements", "payments")}
     elif step == "non_negative":
         kept = {
@@ -171,12 +167,6 @@ def row_rules(table: str, df: DataFrame):
     return keep
 
 
-def kept_identities(audited: dict[str, DataFrame]) -> DataFrame:
-    return _union([
-        row_identity(audited[t].where(F.col(REASON).isNull()), t, INPUTS[t].key) for t in INPUT_ORDER
-    ])
-
-
 def rejected_rows(audited: dict[str, DataFrame]) -> DataFrame:
     """Every removed row with the first step that removed it."""
     return _union([
@@ -227,13 +217,11 @@ def step_counts(audited: dict[str, DataFrame]) -> DataFrame:
 __all__ = [
     "audit_inputs",
     "clean_tables",
-    "dedup_first",
     "drop_invalid_dates",
     "drop_missing_dates",
     "drop_orphans",
     "keep_date_order",
     "keep_non_negative",
-    "kept_identities",
     "rejected_rows",
     "single_step",
     "step_counts",

@@ -6,8 +6,8 @@ warehouse: stage the cleaned tables, build the warehouse tables and the mart, st
 then run the constraint tests on the staged tables.
 
 Each job writes every table into a fresh version folder and publishes them together at the end
-(see sources.tables), so a job that fails or is stopped leaves the previous state in place and a
-rerun reaches the same state as an uninterrupted run. Each layer is read back from what was
+(see sources.tables), so a job that fails or is stopped leaves the previous state in place, a
+failed one removes what it wrote, and a rerun reaches the same state as an uninterrupted run. Each layer is read back from what was
 written before the next layer is built: lineage stays short and a lost executor only costs the
 current layer.
 """
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,7 @@ from coverledger.plans.quality import (
 from coverledger.schemas import INPUT_ORDER, MODEL_NAMES
 from coverledger.sources.csv import write_csv
 from coverledger.sources.inputs import load_inputs
-from coverledger.sources.tables import TableStore, new_run_id
+from coverledger.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +58,6 @@ def run_raw_layer(
     raw: dict[str, DataFrame],
     store: TableStore,
     as_of: dt.date | str | None = None,
-    run_id: str | None = None,
     on_written: Hook = _noop,
 ) -> DataFrame:
     """Audit, clean and store the four inputs; returns the stored quality report.
@@ -68,20 +66,16 @@ def run_raw_layer(
     tables come from one first-row aggregation per table plus row filters. Neither needs the
     rows numbered, so each input is shuffled once per output.
     """
-    run_id = run_id or new_run_id()
     paths = {}
     report = quality_report(flag_inputs(raw), as_of)
-    paths[REPORT_TABLE] = store.write(REPORT_TABLE, report, run_id)
-    on_written(REPORT_TABLE, paths[REPORT_TABLE])
     cleaned = clean_tables(raw)
-    for t in INPUT_ORDER:
-        name = RAW_PREFIX + t
-        paths[name] = store.write(name, cleaned[t], run_id)
-        on_written(name, paths[name])
-    stored_report = spark.read.parquet(paths[REPORT_TABLE])
-    csv_dir = os.path.join(store.root, REPORT_CSV_FOLDER, run_id)
-    write_csv(stored_report.repartition(1).sortWithinPartitions("seq").drop("seq"), csv_dir)
-    store.commit(run_id, paths)
+    with store.run() as run_id:
+        for name, df in {REPORT_TABLE: report, **{RAW_PREFIX + t: cleaned[t] for t in INPUT_ORDER}}.items():
+            paths[name] = store.write(name, df, run_id)
+            on_written(name, paths[name])
+        stored_report = spark.read.parquet(paths[REPORT_TABLE])
+        write_csv(stored_report.repartition(1).sortWithinPartitions("seq").drop("seq"), store.table_path(REPORT_CSV_FOLDER, run_id))
+        store.commit(run_id, paths)
     return stored_report.orderBy("seq")
 
 
@@ -119,7 +113,6 @@ def constraint_results(staged: dict[str, DataFrame]) -> DataFrame:
 def run_warehouse(
     spark: SparkSession,
     store: TableStore,
-    run_id: str | None = None,
     strict: bool = False,
     on_written: Hook = _noop,
 ) -> DataFrame:
@@ -128,32 +121,31 @@ def run_warehouse(
     The constraint tests' failing-row counts are stored beside the models as
     ``constraint_results``; failures are logged, and raised only when ``strict``.
     """
-    run_id = run_id or new_run_id()
     cleaned = read_cleaned(store)
     paths: dict[str, str] = {}
-
-    def materialize(name: str, df: DataFrame) -> DataFrame:
-        paths[name] = store.write(name, df, run_id)
-        on_written(name, paths[name])
-        return spark.read.parquet(paths[name])
-
-    sp = materialize("stg_policies", M.stg_policies(cleaned["policies"]))
-    se = materialize("stg_endorsements", M.stg_endorsements(cleaned["endorsements"]))
-    spay = materialize("stg_payments", M.stg_payments(cleaned["payments"]))
-    sa = materialize("stg_agents", M.stg_agents(cleaned["agents"]))
-    ppt = materialize("policy_premium_transactions", M.policy_premium_transactions(sp, M.endorsement_deltas(se)))
-    materialize("policy_cash_collections", M.policy_cash_collections(spay))
-    mart = materialize("f_policy_metrics", M.f_policy_metrics(ppt, sa, spay))
-
-    results = constraint_results({"stg_policies": sp, "stg_endorsements": se, "stg_payments": spay, "stg_agents": sa})
-    paths[CONSTRAINT_TABLE] = store.write(CONSTRAINT_TABLE, results, run_id)
-    results = spark.read.parquet(paths[CONSTRAINT_TABLE])
-    failing = [r.asDict() for r in results.where(F.col("failing_rows") > 0).collect()]
-    if failing:
-        log.warning("constraint tests failing on staged tables: %s", failing)
-        if strict:
-            raise ConstraintViolation(f"staged tables fail constraint tests: {failing}")
-    store.commit(run_id, paths)
+    with store.run() as run_id:
+        def materialize(name: str, df: DataFrame) -> DataFrame:
+            paths[name] = store.write(name, df, run_id)
+            on_written(name, paths[name])
+            return spark.read.parquet(paths[name])
+
+        sp = materialize("stg_policies", M.stg_policies(cleaned["policies"]))
+        se = materialize("stg_endorsements", M.stg_endorsements(cleaned["endorsements"]))
+        spay = materialize("stg_payments", M.stg_payments(cleaned["payments"]))
+        sa = materialize("stg_agents", M.stg_agents(cleaned["agents"]))
+        ppt = materialize("policy_premium_transactions", M.policy_premium_transactions(sp, M.endorsement_deltas(se)))
+        materialize("policy_cash_collections", M.policy_cash_collections(spay))
+        mart = materialize("f_policy_metrics", M.f_policy_metrics(ppt, sa, spay))
+
+        results = constraint_results({"stg_policies": sp, "stg_endorsements": se, "stg_payments": spay, "stg_agents": sa})
+        paths[CONSTRAINT_TABLE] = store.write(CONSTRAINT_TABLE, results, run_id)
+        results = spark.read.parquet(paths[CONSTRAINT_TABLE])
+        failing = [r.asDict() for r in results.where(F.col("failing_rows") > 0).collect()]
+        if failing:
+            log.warning("constraint tests failing on staged tables: %s", failing)
+            if strict:
+                raise ConstraintViolation(f"staged tables fail constraint tests: {failing}")
+        store.commit(run_id, paths)
     return mart
 
 

@@ -8,7 +8,7 @@ policy may carry a tenth of them) is combined map-side and never multiplies rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.functions.categories import ENDORSEMENT_TYPES, canonical_payment_method, upper_untrimmed
@@ -41,15 +41,19 @@ def stg_endorsements(endorsements: DataFrame) -> DataFrame:
     )
 
 
-def stg_payments(payments: DataFrame) -> DataFrame:
-    """Parsed date, amount rounded to cents, canonical payment method."""
-    return payments.select(
-        "payment_id",
-        "policy_id",
+def staged_payment_columns() -> list[Column]:
+    return [
+        F.col("payment_id"),
+        F.col("policy_id"),
         parse_date(F.col("payment_date")).alias("payment_date"),
         to_cents(F.col("amount"), AMOUNT_TYPE).alias("amount"),
         canonical_payment_method(F.col("payment_method")).alias("payment_method"),
-    )
+    ]
+
+
+def stg_payments(payments: DataFrame) -> DataFrame:
+    """Parsed date, amount rounded to cents, canonical payment method."""
+    return payments.select(*staged_payment_columns())
 
 
 def stg_agents(agents: DataFrame) -> DataFrame:
@@ -155,24 +159,24 @@ def f_policy_metrics(ppt: DataFrame, stg_agt: DataFrame, stg_pay: DataFrame) ->
 def slim_mart(cleaned: dict[str, DataFrame], columns: tuple[str, ...]) -> DataFrame:
     """The given columns of the policy mart, joining only the tables that they come from.
 
+    Endorsement sums by type (``endorsement_delta_cancel`` and so on) may be asked for as well.
+
     ``cleaned`` may hold children of unknown policies; the joins start from policies.
     """
-    nothing = F.lit(None).cast(TOTAL_TYPE)
     policies = stg_policies(cleaned["policies"])
+    sums = [c for c in columns if c.startswith("endorsement_delta_") and c != "endorsement_delta_total"]
     if {"endorsement_delta_total", "net_written_premium"} & set(columns):
-        deltas = endorsement_deltas(stg_endorsements(cleaned["endorsements"])).select("policy_id", "endorsement_delta_total")
-        policies = policies.join(deltas, "policy_id", "left")
-    else:
-        policies = policies.withColumn("endorsement_delta_total", nothing)
+        sums.append("endorsement_delta_total")
+    if sums:
+        policies = policies.join(endorsement_deltas(stg_endorsements(cleaned["endorsements"])).select("policy_id", *sums), "policy_id", "left")
     if "collected_premium_total" in columns:
         policies = policies.join(collected_per_policy(stg_payments(cleaned["payments"])), "policy_id", "left")
     if "agent_name" in columns:
         policies = policies.join(stg_agents(cleaned["agents"]).select("agent_id", "agent_name"), "agent_id", "left")
-    base, delta = zero_if_null(F.col("written_premium"), PREMIUM_TYPE), zero_if_null(F.col("endorsement_delta_total"))
-    figures = {
-        "written_premium_base": base, "endorsement_delta_total": delta, "net_written_premium": (base + delta).cast(TOTAL_TYPE),
-        "collected_premium_total": zero_if_null(F.col("collected_premium_total")) if "collected_premium_total" in columns else None,
-    }
+    figures = {c: zero_if_null(F.col(c)) for c in (*sums, "collected_premium_total")}
+    figures["written_premium_base"] = base = zero_if_null(F.col("written_premium"), PREMIUM_TYPE)
+    if "net_written_premium" in columns:
+        figures["net_written_premium"] = (base + figures["endorsement_delta_total"]).cast(TOTAL_TYPE)
     return policies.select(*[figures[c].alias(c) if c in figures else F.col(c) for c in columns])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coverledger.functions.dates import implausible, parse_date
 from coverledger.operators.identity import OCCURRENCE, row_identity
-from coverledger.operators.membership import count_without_parent, keep_with_parent, with_parent_flag
+from coverledger.operators.membership import count_without_parent, keep_with_parent
 from coverledger.plans.audit import AGENT_KNOWN, HAS_POLICY, date_check_failed, parsed
 
 REPORT_COLUMNS = ("dataset", "check", "failed_rows", "total_rows")
@@ -295,9 +295,7 @@ def constraint_not_null_count(df: DataFrame, column: str, dataset: str) -> DataF
 
 def constraint_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows with a non-NULL ``column`` equal to no parent ``field`` (plain equality)."""
-    keys = parent.where(F.col(field).isNotNull()).select(F.col(field).alias("_parent_key")).distinct()
-    candidates = child.where(F.col(column).isNotNull())
-    return candidates.join(keys, candidates[column] == keys["_parent_key"], "left_anti")
+    return keep_with_parent(child.where(F.col(column).isNotNull()), column, parent, field, how="left_anti")
 
 
 __all__ = [

@@ -14,10 +14,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coverledger.plans import accounts as A
 from coverledger.plans import cleaning as C
+from coverledger.plans import dashboard as D
 from coverledger.plans import quality as Q
 from coverledger.plans import reports as R
 from coverledger.plans.audit import audit_inputs, flag_inputs
+from coverledger.plans.deliveries import load_deliveries
 from coverledger.plans.jobs import (
     REPORT_CSV_FOLDER,
     REPORT_TABLE,
@@ -26,7 +29,11 @@ from coverledger.plans.jobs import (
     run_warehouse,
     stored_row_counts,
 )
+from coverledger.plans.lineage import mart_lineage as lineage_rows
 from coverledger.plans.models import MART_COLUMNS, build_models, slim_mart
+from coverledger.plans.models import stg_endorsements as staged_endorsements
+from coverledger.plans.models import stg_payments as staged_payments
+from coverledger.plans.models import stg_policies as staged_policies
 from coverledger.plans.models import collected_per_policy as per_policy_collected
 from coverledger.schemas import INPUT_ORDER, MODEL_NAMES
 from coverledger.session import apply_runtime_conf, fresh_work_dir
@@ -67,10 +74,16 @@ NET, COLLECTED = "net_written_premium", "collected_premium_total"
 
 
 def browser_mart(
-    spark: SparkSession, data_dir: str, date_from=None, date_to=None, agent_name=None, status=None, line_of_business=None
+    spark: SparkSession, data_dir: str, columns: tuple[str, ...],
+    date_from=None, date_to=None, agent_name=None, status=None, line_of_business=None,
 ) -> DataFrame:
-    """The mart after the browser's filters; a missing one filters nothing, dates count only as a pair."""
-    return R.filtered_mart(mart(spark, data_dir), date_from, date_to, agent_name, status, line_of_business)
+    """Columns of the mart after the browser's filters, and those that the filters look at.
+
+    A missing filter filters nothing; dates count only as a pair.
+    """
+    used = {"agent_name": agent_name, "status": status, "line_of_business": line_of_business, "inception_date": date_from and date_to}
+    needed = dict.fromkeys([*columns, *[c for c, value in used.items() if value is not None]])
+    return R.filtered_mart(mart(spark, data_dir, *needed), date_from, date_to, agent_name, status, line_of_business)
 
 
 # Cleaning.
@@ -266,7 +279,9 @@ def collected_by_line(spark, data_dir):
 
 def cancelled_and_reinstated(spark, data_dir):
     """Policies whose cancel and reinstate sums are both non-zero."""
-    return R.cancelled_and_reinstated(models(spark, data_dir)["policy_premium_transactions"])
+    return R.cancelled_and_reinstated(mart(
+        spark, data_dir, "policy_id", "inception_date", "expiration_date", "endorsement_delta_cancel", "endorsement_delta_reinstate"
+    ))
 
 
 def agent_premium_totals(spark, data_dir):
@@ -318,7 +333,7 @@ def policy_detail(
     spark, data_dir, date_from=None, date_to=None, agent_name=None, status=None, line_of_business=None
 ):
     """The nine-column detail view of the filtered mart."""
-    return R.policy_detail(browser_mart(spark, data_dir, date_from, date_to, agent_name, status, line_of_business))
+    return R.policy_detail(browser_mart(spark, data_dir, R.DETAIL_COLUMNS, date_from, date_to, agent_name, status, line_of_business))
 
 
 def policy_detail_export(
@@ -326,7 +341,7 @@ def policy_detail_export(
     export_time: dt.datetime | None = None,
 ):
     """Write the filtered detail view as headed CSV into a stamped folder and read it back."""
-    detail = R.policy_detail(browser_mart(spark, data_dir, date_from, date_to, agent_name, status, line_of_business))
+    detail = R.policy_detail(browser_mart(spark, data_dir, R.DETAIL_COLUMNS, date_from, date_to, agent_name, status, line_of_business))
     folder = export_folder(fresh_work_dir(spark, "exports"), export_time)
     write_csv(detail, folder)
     schema = (
@@ -341,28 +356,28 @@ def filtered_portfolio_kpis(
     spark, data_dir, date_from=None, date_to=None, agent_name=None, status=None, line_of_business=None
 ):
     """Headline figures of the filtered mart."""
-    return R.portfolio_kpis(browser_mart(spark, data_dir, date_from, date_to, agent_name, status, line_of_business))
+    return R.portfolio_kpis(browser_mart(spark, data_dir, (NET, COLLECTED), date_from, date_to, agent_name, status, line_of_business))
 
 
 def filtered_monthly_trend(
     spark, data_dir, date_from=None, date_to=None, agent_name=None, status=None, line_of_business=None
 ):
     """Monthly net written premium of the filtered mart."""
-    return R.monthly_premium_trend(browser_mart(spark, data_dir, date_from, date_to, agent_name, status, line_of_business))
+    return R.monthly_premium_trend(browser_mart(spark, data_dir, ("inception_date", NET), date_from, date_to, agent_name, status, line_of_business))
 
 
 def filtered_status_distribution(
     spark, data_dir, date_from=None, date_to=None, agent_name=None, status=None, line_of_business=None
 ):
     """Policies per status of the filtered mart."""
-    return R.status_distribution(browser_mart(spark, data_dir, date_from, date_to, agent_name, status, line_of_business))
+    return R.status_distribution(browser_mart(spark, data_dir, ("status",), date_from, date_to, agent_name, status, line_of_business))
 
 
 def filtered_top_agent_names(
     spark, data_dir, date_from=None, date_to=None, agent_name=None, status=None, line_of_business=None
 ):
     """Top ten agent names of the filtered mart."""
-    return R.top_agents_by_name(browser_mart(spark, data_dir, date_from, date_to, agent_name, status, line_of_business))
+    return R.top_agents_by_name(browser_mart(spark, data_dir, ("agent_name", NET), date_from, date_to, agent_name, status, line_of_business))
 
 
 def agent_collection_rate(spark, data_dir):
@@ -377,19 +392,19 @@ def collection_rate_by_line(spark, data_dir):
 
 def commission_by_agent(spark, data_dir):
     """Commission implied by each known agent's rate on its net written premium."""
-    m = models(spark, data_dir)
-    return R.commission_by_agent(m["f_policy_metrics"], m["stg_agents"])
+    return R.commission_by_agent(mart(spark, data_dir, "agent_id", NET), models(spark, data_dir)["stg_agents"])
 
 
 def outstanding_premium_by_policy(spark, data_dir):
     """Policies whose collected premium is short of net written premium."""
-    return R.outstanding_premium_by_policy(mart(spark, data_dir))
+    return R.outstanding_premium_by_policy(mart(spark, data_dir, "policy_id", "agent_id", NET, COLLECTED))
 
 
 def unpaid_policies(spark, data_dir):
     """Mart policies without any staged payment."""
-    m = models(spark, data_dir)
-    return R.unpaid_policies(m["f_policy_metrics"], m["stg_payments"])
+    # Payments of unknown policies match none of the mart's.
+    payments = staged_payments(C.clean_tables(inputs(spark, data_dir), orphans_too=True)["payments"])
+    return R.unpaid_policies(mart(spark, data_dir, "policy_id", "agent_id", "status", NET), payments)
 
 
 def cash_by_payment_method(spark, data_dir):
@@ -410,7 +425,7 @@ def endorsement_activity_by_type(spark, data_dir):
 def cash_totals_reconciliation(spark, data_dir):
     """Staged, daily and mart cash totals and the unmatched cash."""
     m = models(spark, data_dir)
-    return R.cash_totals_reconciliation(m["stg_payments"], m["policy_cash_collections"], m["f_policy_metrics"])
+    return R.cash_totals_reconciliation(m["stg_payments"], m["policy_cash_collections"], mart(spark, data_dir, COLLECTED))
 
 
 def premium_quantiles_by_line(spark, data_dir):
@@ -430,7 +445,7 @@ def policy_status_by_line(spark, data_dir):
 
 def agent_policy_counts(spark, data_dir):
     """Policies, lines and net written premium per agent id."""
-    return R.agent_policy_counts(mart(spark, data_dir))
+    return R.agent_policy_counts(mart(spark, data_dir, "agent_id", "line_of_business", NET))
 
 
 def payment_method_by_month(spark, data_dir):
@@ -438,8 +453,73 @@ def payment_method_by_month(spark, data_dir):
     return R.payment_method_by_month(models(spark, data_dir)["stg_payments"])
 
 
+# Accounts over time.
+
+def _statement(spark, data_dir):
+    """Account statements and the staged policies they belong to."""
+    # A statement starts from its policy, so children of unknown policies need no filter before it.
+    clean = C.clean_tables(inputs(spark, data_dir), orphans_too=True)
+    policies = staged_policies(clean["policies"])
+    statement = A.account_statement(policies, staged_endorsements(clean["endorsements"]), staged_payments(clean["payments"]))
+    return statement, policies
+
+
+def policy_account_statement(spark, data_dir):
+    """Premium booked, cash received and balance owed per policy and day."""
+    return _statement(spark, data_dir)[0]
+
+
+def aged_open_premium(spark, data_dir, as_of=None):
+    """Premium bookings still unpaid on a day, in full or in part, with their age."""
+    return A.aged_open_premium(*_statement(spark, data_dir), as_of)
+
+
+def collection_triangle(spark, data_dir):
+    """Premium and cash to date per inception month and months since inception."""
+    return A.collection_triangle(*_statement(spark, data_dir))
+
+
+def earned_premium_by_month(spark, data_dir):
+    """Premium earned and policies covered per line of business and calendar month."""
+    return A.earned_premium_by_month(mart(spark, data_dir, "line_of_business", "inception_date", "expiration_date", NET))
+
+
+def mart_lineage(spark, data_dir):
+    """The input rows behind each mart policy and what each adds to its figures."""
+    return lineage_rows(C.clean_tables(inputs(spark, data_dir), orphans_too=True))
+
+
+# The dashboard as a whole.
+
+def dashboard_filter_cube(spark, data_dir):
+    """Headline figures for every choice of the agent, status and line filters."""
+    return D.filter_cube(mart(spark, data_dir, *D.FILTERS, NET, COLLECTED))
+
+
+def dashboard_report(
+    spark, data_dir, date_from=None, date_to=None, agent_name=None, status=None, line_of_business=None,
+    export_time: dt.datetime | str | None = None, output: str | None = None,
+):
+    """All dashboard figures for the given filters; the filtered detail is exported as CSV.
+
+    Everything is stored under ``output``, by default a fresh work folder.
+    """
+    if isinstance(export_time, str):
+        export_time = dt.datetime.fromisoformat(export_time)
+    detail = mart(spark, data_dir, *R.DETAIL_COLUMNS)
+    folder = output or fresh_work_dir(spark, "dashboard")
+    return D.build_dashboard(detail, folder, date_from, date_to, agent_name, status, line_of_business, export_time)[0]
+
+
 # Jobs and stored tables.
 
+def payment_delivery_load(spark, data_dir):
+    """Load the numbered payment deliveries into a fresh store and return the delivery log."""
+    store = TableStore(spark, fresh_work_dir(spark, "deliveries"))
+    deliveries = spark.read.parquet(os.path.join(data_dir, "payment_deliveries.parquet"))
+    return load_deliveries(store, deliveries, inputs(spark, data_dir)["policies"])
+
+
 def raw_layer_build(spark, data_dir, as_of=None):
     """The ingest job on a fresh store: returns the stored quality report."""
     store = TableStore(spark, fresh_work_dir(spark, "raw_layer"))

@@ -481,6 +481,104 @@ PAYMENT_METHOD_BY_MONTH_SQL = _q(
     "CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount FROM stg_payments GROUP BY 1, 2"
 )
 
+STATEMENT = """
+bookings AS (
+  SELECT policy_id, inception_date AS day, CAST(written_premium AS DECIMAL(38,2)) AS premium, CAST(0 AS DECIMAL(38,2)) AS cash FROM stg_policies
+  UNION ALL SELECT policy_id, effective_date, coalesce(premium_delta, 0), 0 FROM stg_endorsements
+  UNION ALL SELECT policy_id, payment_date, 0, amount FROM stg_payments
+),
+statement AS (
+  SELECT policy_id, day AS booking_date, CAST(sum(premium) AS DECIMAL(38,2)) AS premium_booked, CAST(sum(cash) AS DECIMAL(38,2)) AS cash_received,
+         CAST(sum(sum(premium - cash)) OVER (PARTITION BY policy_id ORDER BY day) AS DECIMAL(38,2)) AS balance
+  FROM bookings SEMI JOIN stg_policies USING (policy_id) GROUP BY policy_id, day
+)
+"""
+
+
+def _with_statement(body: str) -> str:
+    return "WITH " + BASE.strip() + "," + STATEMENT + body
+
+
+POLICY_ACCOUNT_STATEMENT_SQL = _with_statement("SELECT * FROM statement")
+
+AGED_OPEN_PREMIUM_SQL = _with_statement("""
+SELECT policy_id, booking_date, agent_id, premium_booked,
+       CAST(least(premium_booked, charged - paid) AS DECIMAL(38,2)) AS amount_open, CAST(current_date - booking_date AS INTEGER) AS days_open
+FROM (
+  SELECT *, sum(greatest(premium_booked, 0)) OVER (PARTITION BY policy_id ORDER BY booking_date) AS charged,
+         sum(cash_received - least(premium_booked, 0)) OVER (PARTITION BY policy_id) AS paid
+  FROM statement WHERE booking_date <= current_date
+) JOIN (SELECT policy_id, agent_id FROM stg_policies) USING (policy_id)
+WHERE premium_booked > 0 AND charged > paid
+""")
+
+COLLECTION_TRIANGLE_SQL = _with_statement("""
+, aged AS (
+  SELECT date_trunc('month', p.inception_date) AS start, greatest(0, datediff('month', p.inception_date, s.booking_date)) AS age, premium_booked, cash_received
+  FROM statement s JOIN stg_policies p USING (policy_id)
+),
+ages AS (SELECT start, unnest(range(0, max(age) + 1)) AS age_months FROM aged GROUP BY start)
+SELECT strftime(start, '%Y-%m') AS inception_month, CAST(age_months AS INTEGER) AS age_months, premium_to_date, cash_to_date,
+       CASE WHEN premium_to_date > 0 THEN CAST(cash_to_date AS DOUBLE) / CAST(premium_to_date AS DOUBLE) * 100 ELSE 0.0 END AS collection_rate
+FROM (
+  SELECT start, age_months, CAST(sum(premium_booked) AS DECIMAL(38,2)) AS premium_to_date, CAST(sum(cash_received) AS DECIMAL(38,2)) AS cash_to_date
+  FROM ages JOIN aged USING (start) WHERE age <= age_months GROUP BY start, age_months
+)
+""")
+
+# One row per policy and month of its term, which is what the query avoids.
+EARNED_PREMIUM_BY_MONTH_SQL = _q("""
+SELECT line_of_business, strftime(month, '%Y-%m') AS month, count(*) AS policies,
+       sum(CAST(net_written_premium AS DOUBLE) * datediff('day', greatest(month, inception_date), least(month + INTERVAL 1 MONTH, expiration_date))
+           / datediff('day', inception_date, expiration_date)) AS earned_premium
+FROM (
+  SELECT *, unnest(generate_series(date_trunc('month', inception_date), CAST(expiration_date - 1 AS TIMESTAMP), INTERVAL 1 MONTH)) AS month
+  FROM f_policy_metrics
+) GROUP BY 1, 2
+""")
+
+MART_LINEAGE_SQL = _q("""
+SELECT policy_id, 'policies' AS dataset, policy_id AS key_value, CAST(written_premium AS DECIMAL(38,2)) AS amount FROM stg_policies
+UNION ALL SELECT policy_id, 'endorsements', endorsement_id, coalesce(premium_delta, 0) FROM stg_endorsements SEMI JOIN stg_policies USING (policy_id)
+UNION ALL SELECT policy_id, 'payments', payment_id, amount FROM stg_payments SEMI JOIN stg_policies USING (policy_id)
+UNION ALL SELECT policy_id, 'agents', agent_id, NULL FROM stg_policies SEMI JOIN stg_agents USING (agent_id)
+""")
+
+DASHBOARD_FILTER_CUBE_SQL = _q("""
+SELECT agent_name, status, line_of_business, count(*) AS total_policies, CAST(sum(net_written_premium) AS DECIMAL(38,2)) AS total_net_written_premium,
+       CAST(sum(collected_premium_total) AS DECIMAL(38,2)) AS total_collected,
+       CASE WHEN sum(net_written_premium) > 0
+            THEN CAST(sum(collected_premium_total) AS DOUBLE) / CAST(sum(net_written_premium) AS DOUBLE) * 100 ELSE 0.0 END AS collection_rate
+FROM f_policy_metrics GROUP BY CUBE (agent_name, status, line_of_business)
+HAVING (grouping(agent_name) = 1 OR agent_name IS NOT NULL) AND (grouping(status) = 1 OR status IS NOT NULL)
+   AND (grouping(line_of_business) = 1 OR line_of_business IS NOT NULL)
+""")
+
+DASHBOARD_REPORT_SQL = _q("""
+SELECT 'Key Performance Indicators' AS panel, position, label, CAST(value AS DOUBLE) AS value FROM (
+  SELECT count(*) AS n, coalesce(sum(net_written_premium), 0) AS net, coalesce(sum(collected_premium_total), 0) AS paid FROM f_policy_metrics
+), LATERAL (VALUES (1, 'Total Policies', CAST(n AS DOUBLE)), (2, 'Total Written Premium', CAST(net AS DOUBLE)), (3, 'Total Collected Premium', CAST(paid AS DOUBLE)),
+            (4, 'Collection Rate', CASE WHEN net > 0 THEN CAST(paid AS DOUBLE) / CAST(net AS DOUBLE) * 100 ELSE 0 END)) AS v(position, label, value)
+UNION ALL SELECT 'Top 10 Agents by Written Premium', CAST(row_number() OVER (ORDER BY sum(net_written_premium) DESC, agent_name) AS INTEGER) AS position, agent_name, CAST(sum(net_written_premium) AS DOUBLE)
+FROM f_policy_metrics WHERE agent_name IS NOT NULL GROUP BY agent_name QUALIFY position <= 10
+UNION ALL SELECT 'Monthly Written Premium Trend', CAST(row_number() OVER (ORDER BY strftime(inception_date, '%Y-%m')) AS INTEGER), strftime(inception_date, '%Y-%m'), CAST(sum(net_written_premium) AS DOUBLE)
+FROM f_policy_metrics GROUP BY strftime(inception_date, '%Y-%m')
+UNION ALL SELECT 'Policy Status Distribution', CAST(row_number() OVER (ORDER BY count(*) DESC, status) AS INTEGER), status, CAST(count(*) AS DOUBLE)
+FROM f_policy_metrics WHERE status IS NOT NULL GROUP BY status
+""")
+
+PAYMENT_DELIVERY_LOAD_SQL = f"""
+WITH judged AS (
+  SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY arrival_seq) > 1 AS repeated,
+         policy_id IN (SELECT policy_id FROM policies) AND NOT {_money_bad('amount')} AND {_pd('payment_date')} IS NOT NULL AS good
+  FROM payment_deliveries
+)
+SELECT delivery_id, count(*) AS rows_received, count(*) FILTER (repeated) AS rows_repeated,
+       count(*) FILTER (NOT repeated AND good IS NOT TRUE) AS rows_rejected, count(*) FILTER (NOT repeated AND good) AS rows_staged,
+       CAST(coalesce(sum(CAST(round(amount, 2) AS DECIMAL(12,2))) FILTER (NOT repeated AND good), 0) AS DECIMAL(38,2)) AS amount_staged
+FROM judged GROUP BY delivery_id
+"""
+
 RAW_LAYER_BUILD_SQL = DQ_SUMMARY_SQL
 DQ_REPORT_CSV_SQL = DQ_SUMMARY_SQL
 WAREHOUSE_BUILD_SQL = F_POLICY_METRICS_SQL

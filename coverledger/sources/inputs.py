@@ -9,7 +9,9 @@ bounds how many rows of one key a single task has to number (see operators.ident
 
 from __future__ import annotations
 
+import functools
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +71,32 @@ def _null_tokens(col: Column) -> Column:
     return F.when(col.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(col)
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files of a folder in groups whose first lines are equal.
+
+    Only those lines are read, through the storage that Spark itself reads from.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def header(uri: str) -> tuple[str, str]:
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        codec, stream = codecs.getCodec(file), file.getFileSystem(conf).open(file)
+        try:
+            content = codec.createInputStream(stream) if codec else stream
+            return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(content, "UTF-8")).readLine(), file.toString()
+        finally:
+            stream.close()
+
+    groups: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for line, file in pool.map(header, sorted(spark.read.text(path).inputFiles())):
+            # A file without any line has no rows either.
+            if line is not None:
+                groups.setdefault(line, []).append(file)
+    return list(groups.values()) or [[path]]
+
+
 def read_csv_input(
     spark: SparkSession,
     path: str,
@@ -77,23 +105,30 @@ def read_csv_input(
 ) -> DataFrame:
     """Read one headed CSV input with declared types.
 
-    Columns bind by header name in any order; doubled quotes inside quoted fields are kept as one
-    quote; leading and trailing spaces survive; unquoted empty fields and the NULL_TOKENS become
-    NULL, a quoted "" stays empty text. A non-numeric value
-    in a numeric column fails the job (ANSI cast). ``multi_line`` allows line breaks inside quoted
-    fields, at the price of reading each file in one task.
+    Columns bind by header name in any order, which may differ between the files of a folder;
+    doubled quotes inside quoted fields are kept as one quote; leading and trailing spaces survive;
+    unquoted empty fields and the NULL_TOKENS become NULL, a quoted "" stays empty text. A
+    non-numeric value in a numeric column fails the job (ANSI cast). ``multi_line`` allows line
+    breaks inside quoted fields, at the price of reading each file in one task.
     """
+    frames = [_read_csv_files(spark, files, spec, multi_line) for files in files_by_header(spark, path)]
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _read_csv_files(spark: SparkSession, files: list[str], spec: InputSpec, multi_line: bool) -> DataFrame:
+    """Read files that share one header."""
     raw = (
         spark.read.option("header", "true")
         .option("nullValue", NO_FIELD)
         .option("emptyValue", "")
         .option("escape", '"')
         .option("inferSchema", "false")
+        .option("enforceSchema", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", "true" if multi_line else "false")
         .option("mode", "FAILFAST")
-        .csv(path)
+        .csv(files)
     )
     present = set(raw.columns)
     missing = [c for c in spec.column_names if c not in present and c not in optional_columns(spec)]

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-INPUT_TABLES = ("policies", "endorsements", "payments", "agents")
+INPUT_TABLES = ("policies", "endorsements", "payments", "agents", "payment_deliveries")
 
 
 def duckdb_rows(data_dir: str, sql: str):

@@ -1,3 +1,4 @@
+import gzip
 import os
 
 import pytest
@@ -33,6 +34,19 @@ def test_csv_ingest_binds_by_name_and_keeps_text(spark, tmp_path):
     ]
 
 
+def test_csv_files_with_other_column_orders(spark, tmp_path):
+    # Made-up files: ids swapped between the files, one without the optional amount, one empty.
+    folder = tmp_path / "pay ments"
+    _write_text(str(folder / "a.csv"), "payment_id,policy_id,payment_date,amount,payment_method\nT1,P1,2024-01-05,1,card\n")
+    _write_text(str(folder / "b.csv"), "policy_id,payment_id,payment_date,amount,payment_method\nP2,T2,2024-01-05,2,card\n")
+    _write_text(str(folder / "c.csv"), "payment_id,policy_id,payment_date,payment_method\nT3,P3,2024-01-05,card\n")
+    _write_text(str(folder / "d.csv"), "")
+    with gzip.open(folder / "e.csv.gz", "wt") as f:
+        f.write("amount,policy_id,payment_id,payment_date,payment_method\n4,P4,T4,2024-01-05,card\n")
+    rows = read_csv_input(spark, str(folder), PAYMENTS).select("payment_id", "policy_id", "amount").collect()
+    assert sorted(map(tuple, rows)) == [("T1", "P1", 1.0), ("T2", "P2", 2.0), ("T3", "P3", None), ("T4", "P4", 4.0)]
+
+
 def test_csv_ingest_fails_on_text_in_numeric_column(spark, tmp_path):
     _write_text(str(tmp_path / "p" / "a.csv"), "payment_id,policy_id,payment_date,amount,payment_method\nT1,P1,2024-01-01,abc,card\n")
     with pytest.raises(Exception):
@@ -91,3 +105,24 @@ def test_raw_layer_with_text_in_numeric_column_stores_nothing(spark, tmp_path):
     with pytest.raises(Exception):
         run_raw_layer(spark, load_inputs(spark, str(tmp_path / "in"), fmt="csv"), store, "2025-01-01")
     assert store.current() == {}
+
+
+def test_failed_run_removes_its_folders_and_old_versions_are_listed(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    first = replace_tables(store, {"t": df})["t"]
+    with pytest.raises(ValueError), store.run() as run_id:
+        stopped = store.write("t", df, run_id)
+        raise ValueError
+    assert not os.path.exists(stopped)
+    buckets = store.write_bucketed("b", df, "000000000000001-a", "x", 4)
+    store.commit("000000000000001-a", {"b": list(buckets.values())})
+    assert store.unused_folders(0) == []
+    replace_tables(store, {"t": df})
+    assert [p.split(":")[-1] for p in store.unused_folders(0)] == [first] and os.path.exists(first)
+    assert store.unused_folders(3600) == []
+
+
+def test_empty_table_in_buckets(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert store.write_bucketed("b", spark.createDataFrame([], "x int"), "000000000000001-a", "x", 4) == {}

@@ -193,8 +193,9 @@ def test_report_without_amount_column_has_twelve_rows(spark):
 def test_cleaning_partitions_every_row(spark):
     pols = [policy("P1"), policy("P1"), policy("P2", written_premium=None), policy("P3", inception_date="x")]
     pays = [payment("T1", "P1"), payment("T1", "P1"), payment("T2", "P9"), payment("T3", "P2", -1.0)]
-    aud = audit_inputs(inputs(spark, policies=pols, payments=pays, agents=[AGENT, AGENT]))
-    kept = C.kept_identities(aud).count()
+    raw = inputs(spark, policies=pols, payments=pays, agents=[AGENT, AGENT])
+    aud = audit_inputs(raw)
+    kept = sum(df.count() for df in C.clean_tables(raw, aud).values())
     rejected = C.rejected_rows(aud)
     assert kept + rejected.count() == len(pols) + len(pays) + 2
     reasons = {(r.dataset, r.key_value, r.occurrence): r.reason for r in rejected.collect()}

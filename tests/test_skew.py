@@ -63,3 +63,27 @@ def test_hot_agent_is_split_in_the_mart(skew_session):
     rows = mart.collect()
     assert len(rows) == 3000 and sum(1 for r in rows if r.agent_name == "Agent 0") == 1000
     assert "SortMergeJoin(skew=true)" in mart._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("ask", ["flag", "constraint"])
+def test_hot_policy_is_split_where_rows_are_only_marked(skew_session, ask):
+    from coverledger.operators.membership import with_parent_flag
+    from coverledger.plans.quality import constraint_relationships
+
+    spark = skew_session
+    # Made-up payments: every third row names the hot policy P0, every tenth one no policy at all.
+    rows = [(f"T{i}", "none" if i % 10 == 1 else "P0" if i % 3 == 0 else f"P{1 + i % 500}", "2024-02-01", 1.0, "card") for i in range(3000)]
+    policies = C.first_rows(table(spark, "policies", [(f"P{i}",) + POLICY[1:] for i in range(501)]), "policy_id")
+    payments = table(spark, "payments", rows, block_rows=64)
+    if ask == "flag":
+        found = with_parent_flag(payments, "policy_id", policies, "policy_id", "known")
+        assert sum(not r["known"] for r in found.collect()) == 300
+    else:
+        found = constraint_relationships(M.stg_payments(payments), "policy_id", M.stg_policies(policies), "policy_id")
+        assert len(found.collect()) == 300
+    assert "SortMergeJoin(skew=true)" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_first_copies_need_no_window(spark):
+    raw = {t: table(spark, t, []) for t in ("policies", "endorsements", "payments", "agents")}
+    assert "Window" not in C.single_step(raw, "dedup")._jdf.queryExecution().optimizedPlan().toString()
