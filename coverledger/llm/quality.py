@@ -1,9 +1,10 @@
 """Document quality by the perplexity of a language model trained on trusted text.
 
 The model is an interpolated n-gram model over the bytes of a text with modified Kneser-Ney
-smoothing, one for each language. Training counts n-grams of trusted documents. For scoring, the
-distinct n-grams of the corpus join the count tables order by order, and the resulting costs are
-added up over each document in shards of bounded size.
+smoothing, one for each language. Training counts n-grams of trusted documents and joins the
+counts of an order with those of the order below. What comes out is additive: each known n-gram
+and each known context adds its own amount to the cost of a byte, and unknown ones add nothing. So
+texts are scored where they are, by the entries of the model alone, in shards of bounded size.
 
 A document is rejected when its perplexity lies above the ``QUANTILE`` of trusted documents of
 its language.
@@ -11,6 +12,7 @@ its language.
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
@@ -25,7 +27,6 @@ ORDER = 4
 QUANTILE = 0.995
 # One in so many trusted documents sets the limits and isn't learned from.
 HELD_OUT = 5
-BLOCK_BYTES = 8 << 20
 SHARD_KEYS = 4_000_000
 # Bytes of average trusted text that each document's score is mixed with, so that a few odd
 # letters don't reject a short text.
@@ -56,17 +57,18 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            for begin, end, data, offsets in text_slices(batch.column("text"), BLOCK_BYTES):
+            for begin, end, data, offsets in text_slices(batch.column("text")):
                 keys, n = np.unique(ngram_keys(data, offsets, batch.column("lang").slice(begin, end - begin)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
     return texts.select("lang", "text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
-    """For orders 1 to ORDER: the discounted share of each n-gram, and the weight left to lower orders.
+def train(texts: DataFrame) -> DataFrame:
+    """The model's entries (level, key, value): what known n-grams and contexts add to a byte's cost.
 
-    Lower orders count the different bytes seen before an n-gram, not its occurrences.
+    Level k has the n-grams of k bytes, level -k the contexts of their last bytes. Lower orders
+    count the different bytes seen before an n-gram, not its occurrences.
     """
     model, counts = [], stored(count_ngrams(texts), "ngram-counts")
     for order in range(ORDER, 0, -1):
@@ -86,61 +88,73 @@ def train(texts: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
         model.append((stored(shares, "ngram-shares"), stored(contexts.select("context", "rest"), "ngram-contexts")))
         if order > 1:
             counts = stored(counts.groupBy(_last(F.col("key"), order - 1).alias("key")).agg(F.count(F.lit(1)).alias("n")), "ngram-counts")
-    return model[::-1]
+    return stored(_additive(model[::-1]), "quality-model")
 
 
-def surprise(keys: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """(key, cost): the negative log probability of the last byte of each key after the others."""
-    known, chance = keys.select("key"), F.lit(1 / 256)
+def _additive(model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Turn shares and left-over weights into entries.
+
+    A byte's chance is its share plus the left-over weight times its chance at the order below. An
+    unknown n-gram has no share and an unknown context leaves all weight, so each context adds the
+    cost of its weight, and each known n-gram takes off what its share saves.
+    """
+    entries, lower = None, None
     for order, (shares, contexts) in enumerate(model, 1):
-        share, rest = f"share{order}", f"rest{order}"
-        known = (
-            known.withColumn("gram", _last(F.col("key"), order)).withColumn("context", _last(F.col("key"), order, 1))
-            .join(shares.select(F.col("key").alias("gram"), F.col("share").alias(share)), "gram", "left")
-            .join(contexts.withColumnRenamed("rest", rest), "context", "left").drop("gram", "context")
+        known = shares.withColumn("context", _last(F.col("key"), order, 1)).join(contexts, "context")
+        if lower is None:
+            known = known.withColumn("lower", F.lit(1 / 256))
+        else:
+            known = known.withColumn("suffix", _last(F.col("key"), order - 1)).join(lower, "suffix")
+        fallback = F.col("rest") * F.col("lower")
+        known = stored(known.select("key", (F.col("share") + fallback).alias("chance"), fallback.alias("fallback")), "ngram-chances")
+        lower = known.select(F.col("key").alias("suffix"), F.col("chance").alias("lower"))
+        new = known.select(F.lit(order).alias("level"), "key", F.log(F.col("fallback") / F.col("chance")).alias("value")).unionByName(
+            contexts.select(F.lit(-order).alias("level"), F.col("context").alias("key"), (-F.log("rest")).alias("value"))
         )
-        chance = F.coalesce(share, F.lit(0.0)) + F.coalesce(rest, F.lit(1.0)) * chance
-    return known.select("key", (-F.log(chance)).cast("float").alias("cost"))
+        entries = new if entries is None else entries.unionByName(new)
+    return entries
+
 
+def costs(grams: np.ndarray, entries: dict[int, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """What the given entries (sorted keys and their values, by level) add to the cost of each n-gram."""
+    lang, low, total = grams >> 32 << 32, grams & 0xFFFFFFFF, np.zeros(len(grams))
+    for level, (keys, values) in entries.items():
+        part = low & ((1 << (8 * abs(level))) - 1)
+        wanted = lang | (part if level > 0 else part >> 8)
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        total += np.where(keys[at] == wanted, values[at], 0)
+    return total
 
-def score(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]], lang_col: str = "lang", text_col: str = "text") -> DataFrame:
+
+def score(docs: DataFrame, model: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """All columns of ``docs`` and ``_cost``, ``_bytes``: the text's total cost and its length.
 
-    Texts stay where they are: their distinct n-grams join the model, and the costs come back in
-    shards of at most ``SHARD_KEYS`` n-grams, each of which adds its part to every text.
+    The model reaches the workers in shards of at most ``SHARD_KEYS`` entries, each of which adds
+    its part to every text.
     """
 
-    def gather(batches):
-        for batch in batches:
-            for begin, end, data, offsets in text_slices(batch.column("text"), BLOCK_BYTES):
-                keys = np.unique(ngram_keys(data, offsets, batch.column("lang").slice(begin, end - begin)))
-                yield pa.RecordBatch.from_arrays([pa.array(keys)], ["key"])
-
-    def adder(keys: np.ndarray, costs: np.ndarray):
+    def adder(entries: dict[int, tuple[np.ndarray, np.ndarray]]):
         def add(batches):
             for batch in batches:
                 totals = [np.empty(0)]
                 for begin, end, data, offsets in text_slices(batch.column(text_col)):
                     grams = ngram_keys(data, offsets, batch.column(lang_col).slice(begin, end - begin))
-                    at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
-                    sums = np.cumsum(np.where(keys[at] == grams, costs[at], 0), dtype=np.float64)
-                    totals.append(np.diff(np.concatenate([[0], sums])[offsets]))
+                    grams, which = np.unique(grams, return_inverse=True)
+                    totals.append(np.diff(np.concatenate([[0], np.cumsum(costs(grams, entries)[which])])[offsets]))
                 place = batch.schema.get_field_index("_cost")
                 total = pa.array(batch.column(place).to_numpy() + np.concatenate(totals))
                 yield batch.set_column(place, batch.schema.field(place), total)
 
         return add
 
-    texts = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    wanted = stored(texts.mapInArrow(gather, "key long").distinct(), "ngrams")
-    costs = stored(surprise(wanted, model), "ngram-costs")
-    shards = -(-costs.count() // SHARD_KEYS)
     size = F.octet_length(F.coalesce(text_col, F.lit(""))).cast("long")
-    scored = docs.withColumn("_cost", F.lit(0.0)).withColumn("_bytes", size)
+    scored = docs.withColumn("_bytes", size).withColumn("_cost", F.col("_bytes") * math.log(256))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in scored.schema)
+    shards = -(-model.count() // SHARD_KEYS)
     for shard in range(shards):
-        part = costs.where(F.pmod(F.xxhash64("key"), F.lit(shards)) == shard).orderBy("key").toArrow()
-        scored = scored.mapInArrow(adder(*(part.column(i).to_numpy() for i in (0, 1))), fields)
+        part = model.where(F.pmod(F.xxhash64("level", "key"), F.lit(shards)) == shard).orderBy("level", "key").toArrow()
+        level, key, value = (part.column(c).to_numpy() for c in ("level", "key", "value"))
+        scored = scored.mapInArrow(adder({int(n): (key[level == n], value[level == n]) for n in np.unique(level)}), fields)
     return scored
 
 
