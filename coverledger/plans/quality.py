@@ -12,10 +12,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverledger.functions.dates import implausible, parse_date
+from coverledger.functions.dates import EARLIEST_PLAUSIBLE, implausible, latest_plausible, parse_date
 from coverledger.operators.identity import OCCURRENCE, row_identity
 from coverledger.operators.membership import count_without_parent, keep_with_parent
 from coverledger.plans.audit import AGENT_KNOWN, HAS_POLICY, date_check_failed, parsed
+from coverledger.schemas import INPUTS
 
 REPORT_COLUMNS = ("dataset", "check", "failed_rows", "total_rows")
 
@@ -271,6 +272,48 @@ def failure_detail(audited: dict[str, DataFrame], key_of: dict[str, str], as_of=
     return _union(frames)
 
 
+# The report split by cause.
+
+def report_by_cause(raw: dict[str, DataFrame], as_of: dt.date | str | None = None) -> DataFrame:
+    """The quality report with each check's failures split by cause, one row per check and cause.
+
+    Every failing row has one cause, so the rows of a check add up to its failures in the report.
+    Each table is summed once for its row checks; references are counted per value first.
+    """
+    frames = []
+    for table, spec in INPUTS.items():
+        df, causes = raw[table], []
+        if table != "agents":
+            causes.append((unique_label(spec.key), "repeated", F.count(F.lit(1)) - F.count_distinct(F.struct(F.col(spec.key)))))
+        if spec.money_column and spec.money_column in df.columns:
+            causes.append((non_negative_label(spec.money_column), "negative", F.count_if(F.col(spec.money_column) < 0)))
+        for column in spec.date_columns:
+            text, day, check = F.col(column), parse_date(F.col(column)), valid_dates_label(column)
+            causes += [
+                (check, "missing", F.count_if(text.isNull())), (check, "unparseable", F.count_if(text.isNotNull() & day.isNull())),
+                (check, "too_old", F.count_if(day < F.lit(EARLIEST_PLAUSIBLE))), (check, "too_far_ahead", F.count_if(day > latest_plausible(as_of))),
+            ]
+        if table == "policies":
+            start, end = "inception_date", "expiration_date"
+            causes.append((date_logic_label(start, end), "reversed", F.count_if(parse_date(F.col(end)) < parse_date(F.col(start)))))
+        if causes:
+            counts = df.agg(F.count(F.lit(1)).alias("total"), *[failed.alias(f"n{i}") for i, (_, _, failed) in enumerate(causes)])
+            frames.append(counts.select(F.inline(F.array(*[
+                F.struct(F.lit(table).alias("dataset"), F.lit(check).alias("check"), F.lit(cause).alias("cause"),
+                         F.col(f"n{i}").cast("long").alias("failed_rows"), F.col("total").alias("total_rows"))
+                for i, (check, cause, _) in enumerate(causes)
+            ]))))
+    for table, column, parent, key in (
+        ("endorsements", "policy_id", "policies", "policy_id"), ("payments", "policy_id", "policies", "policy_id"), ("policies", "agent_id", "agents", "agent_id"),
+    ):
+        total = raw[table].agg(F.count(F.lit(1)).cast("long").alias("total_rows"))
+        for cause, rows in (("missing", F.col(column).isNull()), ("unknown", F.col(column).isNotNull())):
+            failed = count_without_parent(raw[table].where(rows), column, raw[parent], key)
+            row = _stack_counts(failed, total, table, foreign_key_label(column, key))
+            frames.append(row.select("dataset", "check", F.lit(cause).alias("cause"), "failed_rows", "total_rows"))
+    return _union(frames)
+
+
 # Constraint tests on staged tables (declared as column tests on the staging models).
 
 def constraint_unique(df: DataFrame, column: str, dataset: str) -> DataFrame:

@@ -20,6 +20,7 @@ from coverledger.plans import dashboard as D
 from coverledger.plans import quality as Q
 from coverledger.plans import reports as R
 from coverledger.plans.audit import audit_inputs, flag_inputs
+from coverledger.plans.corrections import correction_impact as corrected_policies
 from coverledger.plans.deliveries import load_deliveries
 from coverledger.plans.jobs import (
     REPORT_CSV_FOLDER,
@@ -230,6 +231,11 @@ def dq_summary(spark, data_dir, as_of=None):
     return Q.quality_report(flag_inputs(inputs(spark, data_dir)), as_of)
 
 
+def quality_report_by_cause(spark, data_dir, as_of=None):
+    """The quality report with each check's failures split by cause."""
+    return Q.report_by_cause(inputs(spark, data_dir), as_of)
+
+
 def dq_failure_detail(spark, data_dir, as_of=None):
     """Identities of failing rows per check, stored beside the report and read back."""
     audited = audit_inputs(inputs(spark, data_dir))
@@ -489,6 +495,11 @@ def mart_lineage(spark, data_dir):
     return lineage_rows(C.clean_tables(inputs(spark, data_dir), orphans_too=True))
 
 
+def correction_impact(spark, data_dir):
+    """Policies whose figures would change if the latest copy of each repeated row counted."""
+    return corrected_policies(inputs(spark, data_dir))
+
+
 # The dashboard as a whole.
 
 def dashboard_filter_cube(spark, data_dir):

@@ -271,6 +271,42 @@ DQ_NON_NEGATIVE_SQL = _q(" UNION ALL ".join(_check(None, *c) for c in _CHECKS[6:
 DQ_VALID_DATES_SQL = _q(" UNION ALL ".join(_check(None, *_CHECKS[i]) for i in (8, 9, 11, 12)))
 DQ_DATE_LOGIC_SQL = _q(_check(None, *_CHECKS[10]))
 
+
+
+def _causes(src: str, dataset: str, label: str, causes: dict[str, str]) -> list[str]:
+    return [
+        f"SELECT '{dataset}' AS dataset, '{label}' AS \"check\", '{cause}' AS cause, count(*) FILTER (WHERE {where}) AS failed_rows, count(*) AS total_rows FROM {src}"
+        for cause, where in causes.items()
+    ]
+
+
+def _date_causes(src: str, dataset: str, column: str, day: str) -> list[str]:
+    return _causes(src, dataset, f"Valid {column}", {
+        "missing": f"{column} IS NULL", "unparseable": f"{column} IS NOT NULL AND {day} IS NULL", "too_old": f"{day} < DATE '1900-01-01'",
+        "too_far_ahead": f"{day} > CAST(current_date + INTERVAL 10 YEAR AS DATE)",
+    })
+
+
+def _reference_causes(src: str, dataset: str, column: str, known: str) -> list[str]:
+    return _causes(src, dataset, f"Referential integrity {column}->{column}", {
+        "missing": f"{column} IS NULL AND NOT {known}", "unknown": f"{column} IS NOT NULL AND NOT {known}",
+    })
+
+
+QUALITY_REPORT_BY_CAUSE_SQL = _q(" UNION ALL ".join([
+    *_causes("p_aud", "policies", "Unique policy_id", {"repeated": "occ > 1"}),
+    *_causes("e_aud", "endorsements", "Unique endorsement_id", {"repeated": "occ > 1"}),
+    *_causes("pay_aud", "payments", "Unique payment_id", {"repeated": "occ > 1"}),
+    *_reference_causes("e_aud", "endorsements", "policy_id", "has_policy"),
+    *_reference_causes("pay_aud", "payments", "policy_id", "has_policy"),
+    *_reference_causes("p_aud", "policies", "agent_id", "agent_known"),
+    *_causes("p_aud", "policies", "Non-negative written_premium", {"negative": "written_premium < 0"}),
+    *_causes("pay_aud", "payments", "Non-negative amount", {"negative": "amount < 0"}),
+    *_date_causes("p_aud", "policies", "inception_date", "d_inc"), *_date_causes("p_aud", "policies", "expiration_date", "d_exp"),
+    *_causes("p_aud", "policies", "Date logic inception_date<expiration_date", {"reversed": "d_exp < d_inc"}),
+    *_date_causes("e_aud", "endorsements", "effective_date", "d_eff"), *_date_causes("pay_aud", "payments", "payment_date", "d_pay"),
+]))
+
 _FAIL_KEYS = {"p_aud": "policy_id", "e_aud": "endorsement_id", "pay_aud": "payment_id"}
 
 DQ_FAILURE_DETAIL_SQL = _q(" UNION ALL ".join(
@@ -579,6 +615,20 @@ SELECT delivery_id, count(*) AS rows_received, count(*) FILTER (repeated) AS row
 FROM judged GROUP BY delivery_id
 """
 
+# The same rules, but the last copy of each key counts; rows without an endorsement id keep their order.
+LATEST_BASE = (
+    BASE.replace("PARTITION BY policy_id ORDER BY _pos", "PARTITION BY policy_id ORDER BY _pos DESC")
+    .replace("PARTITION BY payment_id ORDER BY _pos", "PARTITION BY payment_id ORDER BY _pos DESC")
+    .replace("PARTITION BY endorsement_id ORDER BY _pos", "PARTITION BY endorsement_id ORDER BY CASE WHEN endorsement_id IS NULL THEN _pos ELSE -_pos END")
+)
+_FIGURES = "SELECT policy_id, net_written_premium AS net, collected_premium_total AS paid FROM f_policy_metrics"
+
+CORRECTION_IMPACT_SQL = f"""
+SELECT policy_id, f.net AS net_written_premium_first, l.net AS net_written_premium_latest, f.paid AS collected_premium_first, l.paid AS collected_premium_latest
+FROM (WITH {BASE} {_FIGURES}) f FULL JOIN (WITH {LATEST_BASE} {_FIGURES}) l USING (policy_id)
+WHERE f.net IS DISTINCT FROM l.net OR f.paid IS DISTINCT FROM l.paid
+"""
+
 RAW_LAYER_BUILD_SQL = DQ_SUMMARY_SQL
 DQ_REPORT_CSV_SQL = DQ_SUMMARY_SQL
 WAREHOUSE_BUILD_SQL = F_POLICY_METRICS_SQL
