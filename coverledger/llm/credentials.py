@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 
 import pyarrow as pa
@@ -32,9 +33,9 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}+")
 IDENTIFIER, SECRET, ENDPOINT = range(3)
 ACCOUNT = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,})""", re.ASCII | re.IGNORECASE)
 URL = re.compile(r"\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+", re.IGNORECASE)
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,128}+(?![A-Za-z0-9+/_=-])")
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+(?![A-Za-z0-9+/_=-])")
 
-PART = "struct<start: int, end: int, role: int, weak: boolean>"
+PART = "struct<start: int, end: int, role: int, weak: boolean, in_endpoint: boolean>"
 
 
 def base_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -52,10 +53,11 @@ def _looks_random(word: str) -> bool:
     return -sum(n / len(word) * math.log2(n / len(word)) for n in Counter(word).values()) >= 3.5
 
 
-def credential_parts(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int, bool]]:
-    """(start, end, role, weak) of everything that can be part of a credential.
+def credential_parts(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int, bool, bool]]:
+    """(start, end, role, weak, in_endpoint) of everything that can be part of a credential.
 
-    Texts without a weak part have none, as nothing needs linking there.
+    Texts without a weak part have none, as nothing needs linking there. Weak parts inside an
+    endpoint belong to it.
     """
     weak = [(*m.span(), IDENTIFIER, True) for m in ACCOUNT.finditer(text)] if "=" in text or ":" in text else []
     weak += [(*m.span(), SECRET, True) for m in RANDOM.finditer(text) if _looks_random(m[0])]
@@ -66,19 +68,24 @@ def credential_parts(text: str, base: list[tuple[int, int, int]]) -> list[tuple[
         weak = [w for w in weak if 1 not in taken[w[0] : w[1]]]
     if not weak:
         return []
-    strong = [(start, end, IDENTIFIER if kind == 1 else SECRET, False) for start, end, kind in base]
-    return weak + strong + [(*m.span(), ENDPOINT, False) for m in URL.finditer(text)]
+    strong = [(start, end, IDENTIFIER if kind == 1 else SECRET, False, False) for start, end, kind in base]
+    endpoints = [m.span() for m in URL.finditer(text)]
+    starts = [start for start, _ in endpoints]
+    held = [(w, bisect_right(starts, w[0]) - 1) for w in weak]
+    weak = [(*w, i >= 0 and w[0] < endpoints[i][1]) for w, i in held]
+    return weak + strong + [(*span, ENDPOINT, False, False) for span in endpoints]
 
 
 def _scan(batches):
+    names = ("start", "end", "role", "weak", "in_endpoint")
     for batch in batches:
         spans, parts = [], []
         for text in batch.column("text").to_pylist():
             base = base_secrets(text or "")
             spans.append([{"start": a, "kind": k, "end": b} for a, b, k in base])
-            parts.append([dict(zip(("start", "end", "role", "weak"), p)) for p in credential_parts(text or "", base)])
+            parts.append([dict(zip(names, p)) for p in credential_parts(text or "", base)])
         span = pa.struct([(n, pa.int32()) for n in ("start", "kind", "end")])
-        part = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("role", pa.int32()), ("weak", pa.bool_())])
+        part = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("role", pa.int32()), ("weak", pa.bool_()), ("in_endpoint", pa.bool_())])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(spans, pa.list_(span)), pa.array(parts, pa.list_(part))],
             ["doc_id", "base", "parts"],
@@ -88,18 +95,22 @@ def _scan(batches):
 def linked_parts(parts: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
     """Weak parts (row, start, end) with a part of another role at most ``scope`` characters away.
 
-    ``parts`` has row, start, end, role and weak. Parts of a role are reduced to the first and
+    ``parts`` has row, start, end, role, weak and in_endpoint. A piece of a link needs more than a
+    link to complete it, or every link with a random piece would be reported. Parts of a role are reduced to the first and
     the last of each cell, so the join stays linear in the number of parts.
     """
     cell = F.floor(F.col("start") / scope)
     anchors = parts.groupBy("row", cell.alias("cell"), F.col("role").alias("other")).agg(
         F.min("start").alias("first"), F.max("start").alias("last")
     )
-    near = parts.where("weak").withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
+    # A long secret reaches over several cells.
+    cells = F.sequence(cell - 1, F.floor(F.col("end") / scope) + 1)
+    near = parts.where("weak").withColumn("cell", F.explode(cells))
+    gaps = [F.abs(F.col(a) - F.col(b)) for a in ("first", "last") for b in ("start", "end")]
     return (
         near.join(anchors, ["row", "cell"])
-        .where(F.col("other") != F.col("role"))
-        .where(F.least(F.abs(F.col("first") - F.col("start")), F.abs(F.col("last") - F.col("start"))) <= scope)
+        .where((F.col("other") != F.col("role")) & ~(F.col("in_endpoint") & (F.col("other") == ENDPOINT)))
+        .where(F.least(*gaps) <= scope)
         .select("row", "start", "end").distinct()
     )
 
