@@ -60,7 +60,7 @@ def _roots(linked: np.ndarray) -> np.ndarray:
 def links_in_groups(members: DataFrame, compare: Callable[[pd.Series], np.ndarray], tile: int = TILE) -> DataFrame:
     """Compare all pairs inside each group: (node, links, root).
 
-    ``members`` is a stored table of group, node (distinct), weight and payload. ``compare`` takes
+    ``members`` has group, node (distinct in it), weight and payload; it is read twice. ``compare`` takes
     the payloads of some nodes and returns which pairs are linked, as a square matrix. ``links``
     is a part of a node's linked weight, to be summed over its rows; node and root are linked
     directly or by others. A group larger than ``tile`` is cut into tiles, and each pair of tiles is compared in
@@ -80,11 +80,11 @@ def links_in_groups(members: DataFrame, compare: Callable[[pd.Series], np.ndarra
             out.append(pd.DataFrame({"node": node, "links": linked @ part["weight"].to_numpy(), "root": node[_roots(linked)]}))
         return pd.concat(out)
 
-    sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / tile).alias("tiles"))
+    sizes = stored(members.groupBy("group").agg(F.count(F.lit(1)).alias("rows")).withColumn("tiles", F.ceil(F.col("rows") / tile)), "group-sizes")
     own = F.pmod(F.xxhash64("node"), "tiles")
-    tasks = max(1, members.count() // tile)
+    tasks = max(1, (sizes.agg(F.sum("rows")).first()[0] or 0) // tile)
     tiled = (
-        members.join(sizes, "group").withColumn("own", own)
+        members.join(sizes.drop("rows"), "group").withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other"))
         .withColumn("task", F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("group"), F.lit(tasks))).otherwise(

@@ -71,6 +71,15 @@ def test_near_vectors_equal_brute_force(spark):
     assert forest.near_vectors(rows.limit(0)).count() == 0
 
 
+def test_deeper_trees_hold_no_more_copies_of_a_vector():
+    vectors = forest.unit(np.random.default_rng(1).normal(size=(8000, 32)))
+    for depth in (3, 9):
+        for tree in forest.grow_trees(vectors, depth, 3, 0.4, 0):
+            row, leaf = forest.leaves(vectors, tree)
+            assert set(row.tolist()) == set(range(8000)) and 1.3 < len(row) / 8000 < 1.5
+            assert np.bincount(leaf).max() < 2 * len(row) / 2**depth
+
+
 def test_shared_passages(spark):
     rng = np.random.default_rng(4)
     fresh = lambda n: rng.integers(0, 10**6, n).astype(str).tolist()
