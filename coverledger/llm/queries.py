@@ -5,11 +5,11 @@ Each function takes (spark, data_dir) and reads ``<data_dir>/<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.llm import credentials, exact, forest, mixing, near, packing, passages, private_data, quality, token_counts, token_store
-from coverledger.llm.tables import read_table, stored
+from coverledger.llm.tables import read_table, show_package_to_workers, stored
 from coverledger.llm.tokens import tokenizer_file
 from coverledger.session import fresh_work_dir
 
@@ -69,28 +69,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: Domain of each source; sources not named here belong to "other".
+SOURCE_DOMAINS = {f"src{i}": domain for domain, numbers in {"web": range(10), "reference": range(10, 15), "forum": range(15, 20)}.items() for i in numbers}
 #: Share of the mix for each domain and language; what is not named shares alike with weight 1.
-DOMAIN_WEIGHTS = {"major": 1.0, "minor": 2.0}
+DOMAIN_WEIGHTS = {"web": 2.0, "reference": 3.0, "forum": 1.0}
 LANG_WEIGHTS = {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}
 
 
-def mix_sources(docs: DataFrame, budget_share: float = 0.5, epochs: int = 2) -> DataFrame:
-    """Mix documents by domain, language and source into a share of all words.
+def domain_of(source: Column, domains: dict[str, str] = SOURCE_DOMAINS) -> Column:
+    """The domain that ``domains`` gives a source."""
+    names = F.create_map(*[F.lit(text) for pair in domains.items() for text in pair])
+    return F.coalesce(F.try_element_at(names, source), F.lit("other"))
 
-    A source that alone holds over a tenth of the documents is a "major" domain, so that it can't
-    crowd out the many small ones.
-    """
-    source = F.coalesce("source", F.lit(""))
-    domain = F.when(F.col("count") > 0.1 * docs.count(), "major").otherwise("minor")
-    domains = stored(docs.groupBy(source.alias("_source")).count().select("_source", domain.alias("_domain")), "domains")
-    placed = docs.withColumn("_source", source).join(domains, "_source", "left").drop("_source")
-    return mixing.mix(placed, ["_domain", "lang", "source"], [DOMAIN_WEIGHTS, LANG_WEIGHTS, {}], budget_share, epochs)
+
+def mix_sources(docs: DataFrame, size: Column, budget_share: float = 0.5, epochs: int = 2) -> DataFrame:
+    """Mix documents by domain, language and source into a share of all tokens."""
+    levels = [domain_of(F.col("source")), F.col("lang"), F.col("source")]
+    return mixing.mix(docs, levels, [DOMAIN_WEIGHTS, LANG_WEIGHTS, {}], size, budget_share, epochs)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents chosen for a training mix, with how often each is used."""
-    mixed = mix_sources(read_table(spark, data_dir, "documents"))
-    return mixed.select("doc_id", F.col("_domain").alias("domain"), "lang", "source", F.col("_words").alias("n_words"), F.col("_uses").alias("uses"))
+    show_package_to_workers(spark)
+    n_tokens = token_counts.token_count(F.col("text"), tokenizer_file("byte_bpe_50k.json")).alias("n_tokens")
+    docs = stored(read_table(spark, data_dir, "documents").select("doc_id", domain_of(F.col("source")).alias("domain"), "lang", "source", n_tokens), "token-counts")
+    return mix_sources(docs, F.col("n_tokens")).withColumnRenamed("_uses", "uses")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -128,6 +129,32 @@ def long_text_blocks(data: np.ndarray, size: int = SLICE_BYTES) -> list[int]:
 _counters: dict[str, TokenCounter] = {}
 
 
+def text_sizes(texts: pa.Array, tokenizer_path: str, proven: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, list[int] | np.ndarray]]:
+    """Yield (first row, end row, bytes of each text, tokens of each text), slice by slice."""
+    if tokenizer_path not in _counters:
+        _counters.clear()
+        _counters[tokenizer_path] = TokenCounter(tokenizer_path, proven)
+    counter = _counters[tokenizer_path]
+    for begin, end, data, offsets in text_slices(texts):
+        if end - begin == 1:
+            ends = long_text_blocks(data)
+            sizes = [sum(int(counter.count(data[a:b], np.array([0, b - a]))[0]) for a, b in zip([0, *ends], ends))]
+        else:
+            sizes = counter.count(data, offsets)
+        yield begin, end, np.diff(offsets), sizes
+
+
+def token_count(text: Column, tokenizer_path: str) -> Column:
+    """The number of tokens of a text column, as in ``count_tokens``."""
+    proven = np.unique(hash_strings(whole_tokens(load_byte_level(tokenizer_path))))
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.empty(0, np.int64), *(part[3] for part in text_sizes(texts, tokenizer_path, proven))]), pa.int64())
+
+    return count(text)
+
+
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, limit: int = 1024, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
@@ -141,20 +168,11 @@ def count_tokens(
     proven = np.unique(hash_strings(whole_tokens(load_byte_level(tokenizer_path))))
 
     def count(batches):
-        if tokenizer_path not in _counters:
-            _counters.clear()
-            _counters[tokenizer_path] = TokenCounter(tokenizer_path, proven)
-        counter = _counters[tokenizer_path]
         for batch in batches:
-            for begin, end, data, offsets in text_slices(batch.column("text")):
-                if end - begin == 1:
-                    ends = long_text_blocks(data)
-                    sizes = [sum(int(counter.count(data[a:b], np.array([0, b - a]))[0]) for a, b in zip([0, *ends], ends))]
-                else:
-                    sizes = counter.count(data, offsets)
+            for begin, end, n_bytes, n_tokens in text_sizes(batch.column("text"), tokenizer_path, proven):
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").slice(begin, end - begin),
-                    "n_bytes": pa.array(np.diff(offsets)), "n_tokens": pa.array(sizes, pa.int64()),
+                    "n_bytes": pa.array(n_bytes), "n_tokens": pa.array(n_tokens, pa.int64()),
                 })
 
     rows = text_rows(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -5,8 +5,11 @@ import math
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from coverledger.llm import forest, groups, mixing, near, passages, quality
+from coverledger.llm.token_counts import token_count
+from coverledger.llm.tokens import tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, node string"
 
@@ -161,11 +164,26 @@ def test_shortage_goes_to_siblings_first(spark):
 
 @pytest.mark.parametrize("budget_share,epochs", [(0.5, 1), (1.0, 3), (1.0, 1)])
 def test_mix_meets_its_budget(spark, budget_share, epochs):
-    rows = [(i, "w " * (1 + i % 9), "en" if i % 4 else None, "s" + str(i % 3)) for i in range(3000)] + [(None, None, None, None)]
+    rows = [(i, "w" * (1 + i % 9), "en" if i % 4 else None, "s" + str(i % 3)) for i in range(3000)] + [(None, None, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
-    got = mixing.mix(docs, ["lang", "node"], [{"en": 1.0}, {}], budget_share, epochs).collect()
-    total = sum(len(r[1].split()) for r in rows[:-1])
-    used = sum(r["_words"] * r["_uses"] for r in got)
+    for name in ("last", "whole", "level0", "place", "size", "doc", "_uses"):
+        docs = docs.withColumn(name, F.lit("clash"))
+    got = mixing.mix(docs, [F.col("lang"), F.col("node")], [{"en": 1.0}, {}], F.length("text"), budget_share, epochs).collect()
+    total = sum(len(r[1]) for r in rows[:-1])
+    used = sum(len(r["text"] or "") * r["_uses"] for r in got)
     assert budget_share * total - 1 <= used <= budget_share * total + 9 * 7
     assert max(r["_uses"] for r in got) <= epochs and len({r["doc_id"] for r in got}) == len(got)
-    assert mixing.mix(docs.limit(0), ["lang"], [{}]).count() == 0
+    assert got[0]["last"] == got[0]["level0"] == "clash"
+    assert mixing.mix(docs.limit(0), [F.col("lang")], [{}], F.length("text")).count() == 0
+
+
+def test_mix_spends_tokens_and_not_words(spark):
+    """A text without spaces costs what it holds."""
+    rows = [(i, "数据" * 300 if i % 2 else "word " * 600, "zh" if i % 2 else "en", None) for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    path = tokenizer_file("byte_bpe_50k.json")
+    size = {r[0]: len(Tokenizer.from_file(path).encode(r[1], add_special_tokens=False)) for r in rows}
+    got = mixing.mix(docs, [F.col("lang")], [{}], token_count(F.col("text"), path), 0.4).collect()
+    for lang in ("zh", "en"):
+        spent = sum(size[r["doc_id"]] for r in got if r["lang"] == lang)
+        assert 0 <= spent - 0.2 * sum(size.values()) <= max(size.values())
