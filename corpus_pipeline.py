@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverledger.llm import exact, near, packing, quality, queries
-from coverledger.llm.tables import read_table, stored
+from coverledger.llm.tables import read_table, show_package_to_workers, stored
+from coverledger.llm.token_counts import token_count
 from coverledger.llm.tokens import tokenizer_file
 
 NO_ID = -(2**63)
@@ -42,7 +43,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A mix by domain, language and source. No document is used twice, as copies were just removed."""
-    return queries.mix_sources(docs, budget_share=0.8, epochs=1).select(*docs.columns)
+    show_package_to_workers(spark)
+    size = token_count(F.col("text"), tokenizer_file("byte_bpe_50k.json"))
+    return queries.mix_sources(docs, size, budget_share=0.8, epochs=1).select(*docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
