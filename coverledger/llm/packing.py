@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -96,16 +98,10 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def fillings(mask: int, counts: dict[int, int], room: int) -> list[tuple[int, ...]]:
-    """Ways to fill ``room``, fullest first, from the pieces in ``counts`` (``mask``: their lengths).
-
-    Each starts with another piece and, for each of the next pieces, takes the longest that still
-    fits; one with a shorter piece in its place would be dominated. Of fillings with the same
-    total, the one with the longest first piece stays, as it leaves the short pieces for later.
-    """
-    found: dict[int, tuple[int, ...]] = {}
+def greedy_filling(mask: int, counts: dict[int, int], room: int) -> tuple[int, ...]:
+    """Pieces that fill ``room`` exactly, each the longest that fits after a chosen first one; () if none do."""
     first = _at_most(mask, room)
-    while first > 0 and room not in found:
+    while first > 0:
         filling, rest, size = [first], room - first, first
         while rest and (size := _at_most(mask, min(size, rest))) > 0:
             if filling.count(size) < counts[size]:
@@ -113,16 +109,74 @@ def fillings(mask: int, counts: dict[int, int], room: int) -> list[tuple[int, ..
                 rest -= size
             else:
                 size -= 1
-        found.setdefault(room - rest, tuple(filling))
+        if not rest:
+            return tuple(filling)
         first = _at_most(mask, first - 1)
-    return [found[total] for total in sorted(found, reverse=True)] or [()]
+    return ()
+
+
+def all_fillings(counts: dict[int, int], room: int) -> Iterator[tuple[int, ...]]:
+    """Every choice of pieces that fits into ``room``, the fullest first, each once."""
+    sizes = sorted(size for size, n in counts.items() if n and size <= room)
+    # sums[i] has a bit for each total that the i shortest lengths can make.
+    sums, within = [1], (1 << (room + 1)) - 1
+    for size in sizes:
+        made, left, step = sums[-1], min(counts[size], room // size), 1
+        while left:
+            step = min(step, left)
+            made |= made << size * step & within
+            left, step = left - step, 2 * step
+        sums.append(made)
+
+    def choices(upto: int, total: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+        while total and upto and sums[upto] >> total & 1:
+            upto -= 1
+            size = sizes[upto]
+            for n in range(min(counts[size], total // size), 0, -1):
+                if sums[upto] >> (total - n * size) & 1:
+                    for rest in choices(upto, total - n * size):
+                        yield (size,) * n + rest
+
+    for total in range(room, -1, -1):
+        if sums[-1] >> total & 1:
+            yield from choices(len(sizes), total)
+
+
+def dominated(filling: tuple[int, ...], mask: int, counts: dict[int, int], room: int) -> bool:
+    """Whether a piece left over fits in as well, or in place of one or two pieces that are no longer together."""
+    waste = room - sum(filling)
+    for size in set(filling):
+        if filling.count(size) == counts[size]:
+            mask &= ~(1 << size)
+    swaps = [(1, waste), *((size + 1, size + waste) for size in set(filling))]
+    swaps += [(a + b, a + b + waste) for a, b in set(combinations(filling, 2))]
+    return any(0 < _at_least(mask, low) <= high for low, high in swaps)
+
+
+def fillings(mask: int, left: dict[int, int], room: int) -> Iterator[tuple[int, ...] | None]:
+    """Ways to fill ``room`` that no other one dominates, the fullest first; None for each dominated one.
+
+    ``left`` has the pieces of each length and ``mask`` their lengths. An exact greedy filling
+    comes first, as nearly every step ends with it; only a search that returns looks at the rest.
+    ``left`` may change between two steps if it is as before at each one.
+    """
+    quick = greedy_filling(mask, left, room)
+    if quick:
+        yield quick
+    counts = {size: left[size] for size in left if mask >> size & 1}
+    for filling in all_fillings(counts, room):
+        if filling != quick or not quick:
+            yield None if dominated(filling, mask, counts, room) else filling
 
 
 def bin_completion(counts: dict[int, int], capacity: int, effort: int = 3) -> list[list[int]]:
     """The fewest sequences found for ``counts`` pieces of each length.
 
-    The search ends when the packing meets the lower bound, when no branch is left, or after
-    1000 steps and ``effort`` more for each sequence. Any packing it keeps holds all pieces.
+    The search ends when the packing meets the lower bound, when no branch is left (then no
+    packing has fewer), or after 1000 steps and ``effort`` more for each sequence. Any packing it
+    keeps holds all pieces.
     """
     best = best_fit(counts, capacity)
     total = sum(size * n for size, n in counts.items())
@@ -130,8 +184,9 @@ def bin_completion(counts: dict[int, int], capacity: int, effort: int = 3) -> li
     left = Counter(counts)
     mask = sum(1 << size for size, n in counts.items() if n)
     bins: list[tuple[int, ...]] = []
-    untried: list[list[tuple[int, ...]]] = []
-    waste = 0
+    # For each sequence begun: its longest piece and the fillings not tried yet.
+    untried: list[tuple[int, Iterator[tuple[int, ...] | None]]] = []
+    waste, steps, deeper = 0, 1000 + effort * len(best), True
 
     def move(pieces: tuple[int, ...], n: int) -> None:
         nonlocal mask
@@ -139,32 +194,36 @@ def bin_completion(counts: dict[int, int], capacity: int, effort: int = 3) -> li
             left[size] += n
             mask = mask | 1 << size if left[size] else mask & ~(1 << size)
 
-    for _ in range(1000 + effort * len(best)):
-        if len(best) <= least:
-            break
-        if mask:
+    while steps and len(best) > least:
+        if deeper and mask:
             longest = mask.bit_length() - 1
             move((longest,), -1)
-            options = fillings(mask, left, capacity - longest)
-            move((longest,), 1)
-            untried.append([(longest, *filling) for filling in reversed(options)])
-        else:
+            untried.append((longest, fillings(mask, left, capacity - longest)))
+        elif deeper:
             best = list(bins)
-            untried.append([])
-        # Go on with the fullest filling not tried yet, as far back as needed.
-        while untried:
-            allowed = (len(best) - 1) * capacity - total
-            if untried[-1] and waste + capacity - sum(untried[-1][-1]) <= allowed:
-                bins.append(untried[-1].pop())
-                move(bins[-1], -1)
-                waste += capacity - sum(bins[-1])
+        if len(untried) == len(bins):
+            # Back to the sequence before, to fill it in another way.
+            if not bins:
                 break
-            untried.pop()
-            if bins:
-                move(bins[-1], 1)
-                waste -= capacity - sum(bins.pop())
-        else:
+            waste -= capacity - sum(bins[-1])
+            move(bins.pop()[1:], 1)
+        steps -= 1
+        longest, options = untried[-1]
+        filling = next(options, ())
+        while filling is None and steps:
+            steps, filling = steps - 1, next(options, ())
+        if filling is None:
             break
+        spare = capacity - longest - sum(filling)
+        exhausted = not filling and options.gi_frame is None
+        deeper = not exhausted and waste + spare <= (len(best) - 1) * capacity - total
+        if deeper:
+            bins.append((longest, *filling))
+            move(filling, -1)
+            waste += spare
+        else:
+            untried.pop()
+            move((longest,), 1)
     return [list(b) for b in best]
 
 
