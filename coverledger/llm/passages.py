@@ -1,14 +1,12 @@
 """Passages that documents share, found by chaining matches of word k-mers.
 
-Minimisers pick some k-mers of each text, at least one of every few in a row. Each picked k-mer
-is matched with its first occurrence in the corpus, so a passage in many documents gives one match
-for each and not one for each pair. Matches between two documents are chained in text order with
-a cost for gaps; each match's best predecessor is sought among the few within reach. The words
-along a chain are then aligned, which measures how alike the passages are and where they end.
-
-A passage of frequent lines may have each line's first occurrence in another document, so that no
-chain gets long enough. Where all k-mers of a long run of words are repeated, runs of the least
-passage length are therefore matched as a whole, and what they add is reported too.
+Minimisers pick some k-mers of each text, at least one of every few in a row. A seed is such a k-mer
+with the next but one: it spans some 20 words, so it tells a passage of frequent lines from another
+place where one of the lines occurs. Each seed is matched with its first occurrence in the corpus,
+so a passage in many documents gives one match for each and not one for each pair. Matches between
+two documents are chained in text order with a cost for gaps; a Fenwick tree over places in the
+other text gives each match its best predecessor. The words along a chain are then aligned, which
+measures how alike the passages are and where they end.
 """
 
 from __future__ import annotations
@@ -16,12 +14,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverledger.llm.filters import code_filter, passes
 from coverledger.llm.tables import stored, text_rows
-from coverledger.llm.words import mix, runs, shingles, text_slices, word_hashes
+from coverledger.llm.words import mix, shingles, text_slices, word_hashes
 
 KMER, WINDOW = 8, 12
 MIN_WORDS, SIMILARITY = 50, 0.8
@@ -29,6 +27,8 @@ GAP_COST, MAX_GAP = 0.1, 40
 TASK_MATCHES = 50_000
 # Words kept on either side of a chain for the alignment.
 MARGIN = 64
+# Words to skip in either text where an alignment goes on after a difference.
+SKIPS = [(1, 1), (1, 0), (0, 1), (2, 2), (2, 0), (0, 2), (2, 1), (1, 2)]
 
 
 def minimisers(grams: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
@@ -62,53 +62,72 @@ def numbered(grams: np.ndarray, doc: np.ndarray, at: np.ndarray, kmer: int = KME
     return nth
 
 
-def free_space(at: np.ndarray, doc: np.ndarray, sizes: np.ndarray, kmer: int = KMER) -> tuple[np.ndarray, np.ndarray]:
-    """For each picked k-mer, the words around it (from, to) that hold no other picked k-mer as a whole beside it."""
-    same = np.diff(doc) == 0
-    low, high = np.zeros(len(at), np.int64), sizes[doc]
-    low[1:][same] = at[:-1][same] + 1
-    high[:-1][same] = at[1:][same] + kmer - 1
-    return low, high
-
-
 def chains(at: list[int], ref: list[int], kmer: int = KMER, gap_cost: float = GAP_COST, max_gap: int = MAX_GAP) -> list[list[int]]:
     """Group matches (word ``at`` of one text, ``ref`` of the other) into chains that rise in both.
 
-    ``at`` ascends. Each match adds up to ``kmer`` words and pays for the words skipped since the
-    match before it. Chains end where either text skips more than ``max_gap`` words.
+    ``at`` ascends. Each match adds ``kmer`` and pays for the words since the match before it.
+    Chains are cut where either text skips more than ``max_gap`` words.
     """
-    scores, previous, first = [], [-1] * len(at), 0
+    rank = {r: i for i, r in enumerate(sorted(set(ref)), 1)}
+    # tree[i] holds the best (score without later gap costs, match) of a range of places that ends with the i-th.
+    tree = [(0.0, -1)] * (len(rank) + 1)
+    previous, ready, waiting = [-1] * len(at), [], 0
     for i, (a, r) in enumerate(zip(at, ref)):
-        while a - at[first] > max_gap:
-            first += 1
-        best, score = 0.0, kmer
-        for j in range(first, i):
-            ahead, other = a - at[j], r - ref[j]
-            if ahead > 0 and 0 < other <= max_gap:
-                step = min(kmer, ahead, other)
-                gained = scores[j] + step - gap_cost * (ahead + other)
-                if gained > best:
-                    best, previous[i], score = gained, j, max(gained, step)
-        scores.append(score)
-    found, used = [], set()
-    for i in range(len(at) - 1, -1, -1):
+        while waiting < i and at[waiting] < a:
+            entry, place = (ready[waiting], waiting), rank[ref[waiting]]
+            while place < len(tree):
+                if entry > tree[place]:
+                    tree[place] = entry
+                place += place & -place
+            waiting += 1
+        best, place = (gap_cost * (a + r), -1), rank[r] - 1
+        while place:
+            if tree[place] > best:
+                best = tree[place]
+            place &= place - 1
+        previous[i] = best[1]
+        ready.append(best[0] + kmer)
+    found, used = [], [False] * len(at)
+    for i in sorted(range(len(at)), key=lambda i: gap_cost * (at[i] + ref[i]) - ready[i]):
         chain = []
-        while i >= 0 and i not in used:
-            used.add(i)
+        while i >= 0 and not used[i]:
+            used[i] = True
             chain.append(i)
-            i = previous[i]
+            before = previous[i]
+            if before >= 0 and max(at[i] - at[before], ref[i] - ref[before]) > max_gap:
+                found.append(chain[::-1])
+                chain = []
+            i = before
         if chain:
             found.append(chain[::-1])
     return found
 
 
+def extend(words: np.ndarray, other: np.ndarray, sync: int = KMER) -> tuple[int, int, int]:
+    """How far two texts are alike from their starts: words of each, and equal words.
+
+    One or two changed, added or missing words are passed if ``sync`` equal ones follow.
+    """
+    i = j = equal = 0
+    while True:
+        n = min(len(words) - i, len(other) - j)
+        differ = np.flatnonzero(words[i : i + n] != other[j : j + n])
+        same = int(differ[0]) if len(differ) else n
+        i, j, equal = i + same, j + same, equal + same
+        for a, b in SKIPS:
+            ahead = words[i + a : i + a + sync]
+            if len(ahead) == sync and np.array_equal(ahead, other[j + b : j + b + sync]):
+                i, j = i + a, j + b
+                break
+        else:
+            return i, j, equal
+
+
 def align(words: np.ndarray, other: np.ndarray, at: np.ndarray, ref: np.ndarray, kmer: int = KMER) -> tuple[int, int, int, int, int]:
     """(start, end, other start, other end, equal words) of the passages along a chain of k-mer matches."""
-    start, other_start = int(at[0]), int(ref[0])
-    while start and other_start and words[start - 1] == other[other_start - 1]:
-        start, other_start = start - 1, other_start - 1
+    back, other_back, equal = extend(words[: at[0]][::-1], other[: ref[0]][::-1])
     i, j = int(at[0]) + kmer, int(ref[0]) + kmer
-    equal = i - start
+    equal += kmer
     for a, r in zip((at[1:] + kmer).tolist(), (ref[1:] + kmer).tolist()):
         # Words up to the end of the next match: along the diagonal, then what an indel shifted.
         n = min(a - i, r - j)
@@ -121,9 +140,8 @@ def align(words: np.ndarray, other: np.ndarray, at: np.ndarray, ref: np.ndarray,
                 same = int(kept.max())
             equal += same
         i, j = max(i, a), max(j, r)
-    while i < len(words) and j < len(other) and words[i] == other[j]:
-        i, j, equal = i + 1, j + 1, equal + 1
-    return start, i, other_start, j, equal
+    ahead, other_ahead, same = extend(words[i:], other[j:])
+    return int(at[0]) - back, i + ahead, int(ref[0]) - other_back, j + other_ahead, equal + same
 
 
 def alike_parts(
@@ -147,72 +165,6 @@ def alike_parts(
     return found
 
 
-def uncovered(found: list[tuple], equal: list[tuple]) -> list[tuple]:
-    """The fewest passages of ``equal`` that hold all its words not in ``found``; each starts with (start, end)."""
-    found, equal = sorted(found), sorted(equal)
-    chosen, best, reached, at, i, j = [], None, 0, 0, 0, 0
-    while True:
-        while i < len(found) and found[i][0] <= at:
-            reached, i = max(reached, found[i][1]), i + 1
-        while j < len(equal) and equal[j][0] <= at:
-            best, j = equal[j] if best is None or equal[j][1] > best[1] else best, j + 1
-        if reached > at:
-            at = reached
-        elif best and best[1] > at:
-            chosen.append(best)
-            at = best[1]
-        elif j < len(equal):
-            at = equal[j][0]
-        else:
-            return chosen
-
-
-def repeated_regions(matches: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, regions): where in a text ``min_words`` or more words hold repeated k-mers only."""
-    along = Window.partitionBy("doc_id").orderBy("at")
-    begins = F.coalesce(F.col("low") > F.lag("at").over(along) + 1, F.lit(True))
-    return (
-        matches.where("low is not null").select("doc_id", "at", "low", "high", begins.cast("int").alias("begins"))
-        .withColumn("region", F.sum("begins").over(along))
-        .groupBy("doc_id", "region").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        .where(F.col("high") - F.col("low") >= min_words)
-        .groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("regions"))
-    )
-
-
-def equal_passages(words: DataFrame, min_words: int) -> DataFrame:
-    """Passages of ``min_words`` or more equal words in the regions of ``words``, each with its first occurrence."""
-
-    def pick(batches):
-        for batch in batches:
-            docs, places, grams = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-            for doc, words, regions in zip(batch.column("doc_id").to_pylist(), batch.column("words"), batch.column("regions").to_pylist()):
-                codes = runs(words.values.to_numpy().view(np.uint64), min_words)
-                for region in regions:
-                    part = codes[region["low"] : max(0, region["high"] - min_words + 1)]
-                    grams.append(part)
-                    places.append(region["low"] + np.arange(len(part)))
-                    docs.append(np.full(len(part), doc))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(docs)), pa.array(np.concatenate(places))],
-                ["gram", "doc_id", "at"],
-            )
-
-    held = stored(words.where("regions is not null").mapInArrow(pick, "gram long, doc_id long, at long"), "runs")
-    firsts = stored(
-        held.groupBy("gram").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("most"))
-        .where("first.doc_id < most").select("gram", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("ref")), "first-runs"
-    )
-    same = held.join(firsts, "gram").where("doc_id != source_id").select("doc_id", "source_id", "at", (F.col("ref") - F.col("at")).alias("shift"))
-    step = F.dense_rank().over(Window.partitionBy("doc_id", "source_id", "shift").orderBy("at"))
-    return (
-        same.withColumn("passage", F.col("at") - step).groupBy("doc_id", "source_id", "shift", "passage")
-        .agg(F.min("at").alias("start"), (F.max("at") + min_words).alias("end"))
-        .select("doc_id", "start", "end", "source_id", (F.col("start") + F.col("shift")).alias("source_start"),
-                (F.col("end") + F.col("shift")).alias("source_end"), F.lit(1.0).alias("similarity"))
-    )
-
-
 def shared_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     min_words: int = MIN_WORDS, similarity: float = SIMILARITY, kmer: int = KMER, window: int = WINDOW,
@@ -221,11 +173,13 @@ def shared_passages(
 
     The document ``doc_id`` repeats words ``start`` to ``end`` (exclusive, from 0) from the
     passage of ``source_id``. Passages have ``min_words`` words or more, and a share of
-    ``similarity`` of the longer one's words is equal. All words of a passage that an earlier
-    document holds unchanged are in some row. Words are separated by white space and A-Z
+    ``similarity`` of the longer one's words is equal. Words are separated by white space and A-Z
     counts as a-z. Documents with a null id can't be named and are left out; rows that repeat an
     id count as one document, which doesn't repeat itself. Null and empty texts, texts under
     ``min_words`` and empty tables give no rows. Other columns are ignored.
+
+    Every 50 equal words in a row hold a seed. A passage can still be missed if each of its seeds
+    occurred earlier in another, shorter context.
     """
     source = text_rows(docs, id_col, text_col).where("doc_id is not null").withColumn("doc_id", F.col("doc_id").cast("long"))
 
@@ -238,42 +192,38 @@ def shared_passages(
                 picked = minimisers(grams, bounds, window)
                 doc = np.searchsorted(bounds, picked, "right") - 1
                 at = picked - bounds[doc]
-                nth = numbered(grams[picked], doc, at, kmer)
-                # Later k-mers of a run of one word say nothing about where repeated text ends.
-                single = nth == 0
-                low, high = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-                low[single], high[single] = free_space(at[single], doc[single], np.diff(first_words), kmer)
+                gram = mix(grams[picked] + numbered(grams[picked], doc, at, kmer))
+                pair = np.flatnonzero(doc[2:] == doc[:-2])
+                seed = mix(gram[pair] * np.uint64(3) + gram[pair + 2])
+                place = at[pair] << 16 | at[pair + 2] - at[pair]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(mix(grams[picked] + nth).view(np.int64)), pa.array(ids[begin:end][doc]), pa.array(at.astype("int32")),
-                     *(pa.array(c.astype("int32"), mask=~single) for c in (low, high))],
-                    ["seed", "doc_id", "at", "low", "high"],
+                    [pa.array(seed.view(np.int64)), pa.array(ids[begin:end][doc[pair]]), pa.array(place)], ["seed", "doc_id", "place"]
                 )
 
-    seeds = stored(source.mapInArrow(pick, "seed long, doc_id long, at int, low int, high int"), "seeds")
-    firsts = (
-        seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("most"))
-        .where("first.doc_id < most").select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("ref"))
+    # Seeds are picked twice, which costs less than to store them all.
+    seeds = source.mapInArrow(pick, "seed long, doc_id long, place long")
+    shared = stored(
+        seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("most")).where("source_id < most").drop("most"), "shared-seeds"
     )
-    repeated = stored(seeds.join(firsts, "seed").drop("seed"), "matches")
-    regions = stored(repeated_regions(repeated, min_words), "regions")
-    matches = repeated.where("doc_id != source_id").select("doc_id", "source_id", "at", "ref")
+    repeated = stored(seeds.join(shared, "seed"), "repeated-seeds")
+    firsts = stored(repeated.where("doc_id = source_id").groupBy("seed").agg(F.min("place").alias("ref")), "first-seeds")
+    matches = stored(repeated.where("doc_id != source_id").join(firsts, "seed").select("doc_id", "source_id", "place", "ref"), "matches")
     tasks = max(1, matches.count() // TASK_MATCHES)
 
     def chain(part: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        part = part.sort_values(["doc_id", "source_id", "at", "ref"])
         for (doc, other), group in part.groupby(["doc_id", "source_id"], sort=False):
-            at, ref = group["at"].to_numpy(), group["ref"].to_numpy()
+            starts = group[["place", "ref"]].to_numpy()
+            at, ref = np.unique(np.concatenate([starts >> 16, (starts >> 16) + (starts & 0xFFFF)]), axis=0).T
             for c in chains(at.tolist(), ref.tolist(), kmer):
-                if at[c[-1]] - at[c[0]] + 2 * (kmer + window) >= min_words:
-                    rows.append((doc, other, at[c], ref[c]))
+                rows.append((doc, other, at[c], ref[c]))
         return pd.DataFrame(rows, columns=["doc_id", "source_id", "at", "ref"])
 
     chained = stored(
         matches.groupBy(F.pmod(F.xxhash64("doc_id", "source_id"), F.lit(tasks)))
         .applyInPandas(chain, "doc_id long, source_id long, at array<int>, ref array<int>"), "chains"
     )
-    involved = chained.select("doc_id").union(chained.select("source_id")).union(regions.select("doc_id")).distinct()
+    involved = stored(chained.select("doc_id").union(chained.select("source_id")).distinct(), "involved")
     wanted = code_filter(involved.select(F.shiftleft("doc_id", 42).alias("code")))
 
     def read(batches):
@@ -281,16 +231,15 @@ def shared_passages(
             ids = batch.column("doc_id").to_numpy()
             for begin, end, data, offsets in text_slices(batch.column("text")):
                 codes, _, firsts = word_hashes(data, offsets)
+                codes = (codes >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 rows = np.flatnonzero(passes(wanted, ids[begin:end].astype(np.uint64) << np.uint64(42)))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(ids[begin:end][rows]),
-                    "words": pa.array([codes[firsts[r] : firsts[r + 1]].view(np.int64) for r in rows], pa.list_(pa.int64())),
+                    "words": pa.array([codes[firsts[r] : firsts[r + 1]] for r in rows], pa.list_(pa.int32())),
                 })
 
     words = stored(
-        source.mapInArrow(read, "doc_id long, words array<long>").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        .join(regions, "doc_id", "left"),
-        "words",
+        source.mapInArrow(read, "doc_id long, words array<int>").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "words"
     )
 
     def around(places: str) -> list[Column]:
@@ -303,7 +252,7 @@ def shared_passages(
             rows = []
             for row in batch.to_pylist():
                 at, ref = np.array(row["at"]) - row["skip"], np.array(row["ref"]) - row["other_skip"]
-                own, other = np.array(row["own"], np.int64), np.array(row["other"], np.int64)
+                own, other = np.array(row["own"], np.int32), np.array(row["other"], np.int32)
                 for start, end, other_start, other_end, alike in alike_parts(own, other, at, ref, kmer, min_words, similarity):
                     rows.append((row["doc_id"], start + row["skip"], end + row["skip"], row["source_id"],
                                  other_start + row["other_skip"], other_end + row["other_skip"], alike))
@@ -314,19 +263,9 @@ def shared_passages(
 
     own, skip = around("at")
     other, other_skip = around("ref")
-    found = chained.join(words.drop("regions"), "doc_id").select("doc_id", "source_id", "at", "ref", own.alias("own"), skip.alias("skip"))
-    found = found.join(words.drop("regions").withColumnRenamed("doc_id", "source_id"), "source_id").select(
+    found = chained.join(words, "doc_id").select("doc_id", "source_id", "at", "ref", own.alias("own"), skip.alias("skip"))
+    found = found.join(words.withColumnRenamed("doc_id", "source_id"), "source_id").select(
         "doc_id", "source_id", "at", "ref", "own", "skip", other.alias("other"), other_skip.alias("other_skip")
     )
     fields = "doc_id long, start long, end long, source_id long, source_start long, source_end long, similarity double"
-    found = found.mapInArrow(measure, fields).distinct().withColumn("chained", F.lit(True))
-
-    def complete(part: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for doc, group in part.groupby("doc_id", sort=False):
-            sides = [list(group[group["chained"] == c].iloc[:, 1:7].itertuples(index=False, name=None)) for c in (True, False)]
-            rows += [(doc, *row) for row in sides[0] + uncovered(*sides)]
-        return pd.DataFrame(rows, columns=part.columns[:7])
-
-    both = found.union(equal_passages(words, min_words).withColumn("chained", F.lit(False)))
-    return both.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(tasks))).applyInPandas(complete, fields)
+    return found.mapInArrow(measure, fields).distinct()

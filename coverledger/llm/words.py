@@ -108,12 +108,3 @@ def shingles(words: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndar
     whole[short] = True
     made = np.concatenate([[0], np.cumsum(whole)])
     return mix(total[whole]), made[firsts]
-
-
-def runs(words: np.ndarray, width: int) -> np.ndarray:
-    """Hashes of all runs of ``width`` words in one text, at a cost that doesn't grow with the width."""
-    if len(words) < width:
-        return np.empty(0, np.uint64)
-    up, down = _powers(len(words))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)])])
-    return mix((sums[width:] - sums[:-width]) * down[: len(words) - width + 1])

@@ -119,8 +119,17 @@ def test_passages_of_frequent_lines_and_second_copies_are_found(spark):
     assert sorted(tuple(r)[:4] for r in got) == [(5, 50, 110, 4), (7, 0, 70, 6), (7, 270, 340, 6), (9, 60, 110, 8)]
 
 
-def test_only_passages_with_new_words_are_added():
-    assert passages.uncovered([(0, 60)], [(5, 55), (20, 70), (30, 90), (200, 250)]) == [(30, 90), (200, 250)]
+def test_changed_passage_of_lines_that_first_occur_elsewhere(spark):
+    rng = np.random.default_rng(11)
+    fresh = lambda n: rng.integers(0, 10**6, n).astype(str).tolist()
+    lines = [fresh(48) for _ in range(8)]
+    passage = sum(lines, [])
+    changed = [word if i % 48 != 20 else "changed" for i, word in enumerate(passage)]
+    texts = [fresh(30) + line + fresh(30) for line in lines] + [fresh(20) + passage + fresh(20), fresh(70) + changed + fresh(5)]
+    docs = spark.createDataFrame([(i, " ".join(t), None, None) for i, t in enumerate(texts)], SCHEMA)
+    got = [r for r in passages.shared_passages(docs).collect() if (r["doc_id"], r["source_id"]) == (9, 8)]
+    covered = {i for r in got for i in range(r["start"], r["end"])}
+    assert len(covered & set(range(70, 454))) >= 0.9 * 384 and len(covered) <= 384
 
 
 def test_chain_prefers_close_matches_in_order():
