@@ -65,3 +65,26 @@ def test_first_rows_and_occurrence_match_brute_force(spark, keys, block_rows):
     assert got == first
     occ = {r.pos: r.occurrence for r in with_occurrence(df, "k").collect()}
     assert [occ[i] for i in range(len(keys))] == _brute_force(keys)
+
+
+def test_rows_carry_a_short_text_for_their_file(spark, tmp_path):
+    from coverledger.schemas import AGENTS
+    from coverledger.sources.inputs import read_parquet_input
+
+    names = ["part-00000-aaaa.parquet", "part-00001-aaaa.parquet", "part-00001-b.parquet", "part-00010-aaaa.parquet"]
+    for i, name in enumerate(names):
+        spark.createDataFrame([(f"A{i}", name, 1.0)], "agent_id string, agent_name string, commission_rate_bps double").coalesce(1).write.parquet(str(tmp_path / "made" / str(i)))
+        (tmp_path / "agents.parquet").mkdir(exist_ok=True)
+        next((tmp_path / "made" / str(i)).glob("*.parquet")).rename(tmp_path / "agents.parquet" / name)
+    rows = read_parquet_input(spark, str(tmp_path / "agents.parquet"), AGENTS).orderBy("_src_file").collect()
+    assert [r.agent_name for r in rows] == names
+    assert [r._src_file for r in rows] == ["part-00000-a", "part-00001-a", "part-00001-b", "part-00010-a"]
+
+
+def test_only_later_copies_are_joined_back(spark):
+    from helpers import table
+
+    # Made-up agents: one id twice.
+    df = with_occurrence(table(spark, "agents", [("A1", "Ann", 1.0), ("A2", "Bob", 1.0), ("A1", "Ann", 2.0)]), "agent_id")
+    assert sorted((r.agent_id, r.commission_rate_bps, r.occurrence) for r in df.collect()) == [("A1", 1.0, 1), ("A1", 2.0, 2), ("A2", 1.0, 1)]
+    assert "xxhash64" in df._jdf.queryExecution().optimizedPlan().toString()
