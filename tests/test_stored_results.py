@@ -25,3 +25,10 @@ def test_stored_models_are_built_from_stored_ones(spark, written):
     assert counts["stg_payments"] == counts["policy_cash_collections"] == counts["f_policy_metrics"] == 1
     for name in ("policy_premium_transactions", "policy_cash_collections", "f_policy_metrics"):
         assert not [f for f in frames[name].inputFiles() if folder in f]
+
+
+def test_report_beside_the_failure_detail_numbers_no_rows(spark, written):
+    folder, frames = written
+    found = Q.dq_failure_detail(spark, folder, as_of="2025-01-01").collect()
+    assert [(r.check, r.key_value, r.occurrence) for r in found] == [("Unique payment_id", "T1", 2)]
+    assert "Window" not in frames["quality_report"]._jdf.queryExecution().optimizedPlan().toString()
