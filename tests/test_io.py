@@ -126,3 +126,12 @@ def test_failed_run_removes_its_folders_and_old_versions_are_listed(spark, tmp_p
 def test_empty_table_in_buckets(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     assert store.write_bucketed("b", spark.createDataFrame([], "x int"), "000000000000001-a", "x", 4) == {}
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    from coverledger.sources.tables import TableStore, replace_tables
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    replace_tables(store, {"numbers": spark.range(3)})
+    files = store.read("numbers").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
