@@ -88,3 +88,13 @@ def test_only_later_copies_are_joined_back(spark):
     df = with_occurrence(table(spark, "agents", [("A1", "Ann", 1.0), ("A2", "Bob", 1.0), ("A1", "Ann", 2.0)]), "agent_id")
     assert sorted((r.agent_id, r.commission_rate_bps, r.occurrence) for r in df.collect()) == [("A1", 1.0, 1), ("A1", 2.0, 2), ("A2", 1.0, 1)]
     assert "xxhash64" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_are_not_sorted_to_receive_their_numbers(spark):
+    from helpers import table
+
+    # Made-up agents: one id twice.
+    df = with_occurrence(table(spark, "agents", [("A1", "Ann", 1.0), ("A1", "Ann", 2.0)]), "agent_id")
+    joins = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftOuter" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
+    assert sorted(r.occurrence for r in df.collect()) == [1, 2]
