@@ -51,3 +51,15 @@ def test_collection_rate_zero_when_not_written(spark):
 def test_month_label(spark):
     df = spark.createDataFrame([(dt.date(2024, 3, 9),)], "d date")
     assert df.select(month_label(F.col("d"))).first()[0] == "2024-03"
+
+
+def test_dates_are_cast_and_still_strict(spark):
+    from pyspark.sql import functions as F
+
+    from coverledger.functions.dates import parse_date
+
+    # Made-up texts that a plain cast would take for days.
+    bad = [" 2024-01-01", "2024-01-01 ", "2024-01-01\n", "2024-1-1", "2024-01", "2024-02-30", "2024-01-01T0", "1677-09-21", "", None]
+    df = spark.createDataFrame([(t,) for t in ["2024-02-29", *bad]], "t string").select(parse_date(F.col("t")).alias("d"))
+    assert [str(r.d) for r in df.collect()] == ["2024-02-29"] + ["None"] * len(bad)
+    assert "gettimestamp" not in df._jdf.queryExecution().optimizedPlan().toString()
