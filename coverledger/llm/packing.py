@@ -27,6 +27,8 @@ from coverledger.llm.words import text_slices
 
 CAPACITY = 2048
 BLOCK_PIECES = 100_000
+# Sequences whose untried fillings the search keeps at hand; each may take up to a megabyte.
+AT_HAND = 32
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -176,7 +178,8 @@ def bin_completion(counts: dict[int, int], capacity: int, effort: int = 3) -> li
 
     The search ends when the packing meets the lower bound, when no branch is left (then no
     packing has fewer), or after 1000 steps and ``effort`` more for each sequence. Any packing it
-    keeps holds all pieces.
+    keeps holds all pieces. Only the last ``AT_HAND`` sequences keep their untried fillings; those
+    of earlier ones are made again if the search returns to them.
     """
     best = best_fit(counts, capacity)
     total = sum(size * n for size, n in counts.items())
@@ -184,8 +187,8 @@ def bin_completion(counts: dict[int, int], capacity: int, effort: int = 3) -> li
     left = Counter(counts)
     mask = sum(1 << size for size, n in counts.items() if n)
     bins: list[tuple[int, ...]] = []
-    # For each sequence begun: its longest piece and the fillings not tried yet.
-    untried: list[tuple[int, Iterator[tuple[int, ...] | None]]] = []
+    # For each sequence begun: its longest piece, how many fillings were taken, and the others if at hand.
+    untried: list[tuple[int, int, Iterator[tuple[int, ...] | None] | None]] = []
     waste, steps, deeper = 0, 1000 + effort * len(best), True
 
     def move(pieces: tuple[int, ...], n: int) -> None:
@@ -198,7 +201,9 @@ def bin_completion(counts: dict[int, int], capacity: int, effort: int = 3) -> li
         if deeper and mask:
             longest = mask.bit_length() - 1
             move((longest,), -1)
-            untried.append((longest, fillings(mask, left, capacity - longest)))
+            untried.append((longest, 0, fillings(mask, left, capacity - longest)))
+            if len(untried) > AT_HAND:
+                untried[-AT_HAND - 1] = (*untried[-AT_HAND - 1][:2], None)
         elif deeper:
             best = list(bins)
         if len(untried) == len(bins):
@@ -208,12 +213,17 @@ def bin_completion(counts: dict[int, int], capacity: int, effort: int = 3) -> li
             waste -= capacity - sum(bins[-1])
             move(bins.pop()[1:], 1)
         steps -= 1
-        longest, options = untried[-1]
-        filling = next(options, ())
+        longest, taken, options = untried[-1]
+        if options is None:
+            options = fillings(mask, left, capacity - longest)
+            for _ in range(taken):
+                next(options)
+        filling, taken = next(options, ()), taken + 1
         while filling is None and steps:
-            steps, filling = steps - 1, next(options, ())
+            steps, filling, taken = steps - 1, next(options, ()), taken + 1
         if filling is None:
             break
+        untried[-1] = (longest, taken, options)
         spare = capacity - longest - sum(filling)
         exhausted = not filling and options.gi_frame is None
         deeper = not exhausted and waste + spare <= (len(best) - 1) * capacity - total
