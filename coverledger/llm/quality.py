@@ -31,6 +31,8 @@ SHARD_KEYS = 4_000_000
 # Bytes of average trusted text that each document's score is mixed with, so that a few odd
 # letters don't reject a short text.
 PRIOR_BYTES = 100
+# Size of the bitmap of trusted ids: 32 bits for each id, up to 32 MB in all.
+BITS_PER_ID, MOST_BITS = 32, 1 << 28
 
 
 def ngram_keys(data: np.ndarray, offsets: np.ndarray, langs: pa.Array) -> np.ndarray:
@@ -158,6 +160,24 @@ def score(docs: DataFrame, model: DataFrame, lang_col: str = "lang", text_col: s
     return scored
 
 
+def having_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``id`` is in ``ids``, stored without shuffling any text.
+
+    A bitmap of hashed ids tells which rows may belong. Rows that share a bit with another id are
+    then found by a join of ids alone and left out.
+    """
+    ids = ids.select(F.col("id").try_cast(texts.schema["id"].dataType).alias("id")).where("id is not null").distinct()
+    bits = max(1, min(MOST_BITS, BITS_PER_ID * ids.count()))
+    place = F.pmod(F.xxhash64("id"), F.lit(bits)) + 1
+    bucket, bit = F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place)
+    bitmaps = ids.groupBy(bucket).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    maybe = texts.where("id is not null").select("*", bucket).join(F.broadcast(bitmaps), "bucket")
+    maybe = stored(maybe.where(F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1).select(texts.columns), "trusted-texts")
+    others = stored(maybe.select("id").distinct().join(ids, "id", "left_anti"), "untrusted-ids")
+    return maybe.join(others, "id", "left_anti")
+
+
 def judge(
     docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", text_col: str = "text",
     quantile: float = QUANTILE,
@@ -174,12 +194,9 @@ def judge(
     """
     docs = docs.drop("_perplexity", "_good", "_cost", "_bytes", "_lang", "_mean", "_limit")
     show_package_to_workers(docs.sparkSession)
-    ids = trusted.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    held_out = F.pmod(F.xxhash64(F.lit("held out"), id_col), F.lit(HELD_OUT)) == 0
-    known = stored(
-        docs.join(ids, id_col, "left_semi").select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), held_out.alias("held_out")),
-        "trusted-texts",
-    )
+    held_out = F.pmod(F.xxhash64(F.lit("held out"), "id"), F.lit(HELD_OUT)) == 0
+    texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    known = having_ids(texts, trusted.select(F.col(id_col).alias("id"))).select("lang", "text", held_out.alias("held_out"))
     model = train(known.where("not held_out"))
     costs = stored(score(known.where("held_out"), model).select(F.coalesce("lang", F.lit("")).alias("_lang"), "_cost", "_bytes"), "trusted-costs")
     mean = costs.groupBy("_lang").agg((F.sum("_cost") / F.greatest(F.sum("_bytes"), F.lit(1))).alias("_mean"))

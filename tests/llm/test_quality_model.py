@@ -62,3 +62,22 @@ def test_language_without_trusted_text_passes(spark):
     docs = spark.createDataFrame([(i, "la" if i < 30 else "xx", "lorem ipsum") for i in range(40)], "doc_id long, lang string, text string")
     got = quality.judge(docs, docs.where("doc_id < 20")).where(F.col("lang") == "xx").collect()
     assert len(got) == 10 and all(r["_good"] and r["_perplexity"] is None for r in got)
+
+
+@pytest.mark.parametrize("most_bits", [quality.MOST_BITS, 50])
+def test_trusted_texts_are_found_without_shuffling_texts(spark, monkeypatch, most_bits):
+    plans, store = {}, quality.stored
+
+    def watched(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, label)
+
+    monkeypatch.setattr(quality, "stored", watched)
+    monkeypatch.setattr(quality, "MOST_BITS", most_bits)
+    monkeypatch.setattr(quality, "BITS_PER_ID", 8)
+    texts = spark.createDataFrame([(i if i % 9 else None, "la", f"lorem {i}") for i in [*range(-300, 300), 5, 5]], "id long, lang string, text string")
+    ids = spark.createDataFrame([(i,) for i in [*range(-300, 900, 5), 5, None]], "id int")
+    got = quality.having_ids(texts, ids)
+    assert sorted(r["text"] for r in got.collect()) == sorted(r["text"] for r in texts.join(ids, "id", "left_semi").collect())
+    assert "BroadcastHashJoin" in plans["trusted-texts"] and "SortMergeJoin" not in plans["trusted-texts"]
+    assert quality.having_ids(texts, ids.limit(0)).count() == 0
