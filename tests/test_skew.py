@@ -87,3 +87,18 @@ def test_hot_policy_is_split_where_rows_are_only_marked(skew_session, ask):
 def test_first_copies_need_no_window(spark):
     raw = {t: table(spark, t, []) for t in ("policies", "endorsements", "payments", "agents")}
     assert "Window" not in C.single_step(raw, "dedup")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_children_are_marked_and_numbered_without_sorting_them_all(skew_session):
+    from coverledger.plans.audit import audit_table
+
+    spark = skew_session
+    # Made-up payments: every third row names the hot policy P0, every tenth one no policy; the last 30 ids come twice.
+    rows = [(f"T{i % 2970}", "none" if i % 10 == 1 else "P0" if i % 3 == 0 else f"P{1 + i % 500}", "2024-02-01", 1.0, "card") for i in range(3000)]
+    policies = table(spark, "policies", [(f"P{i}",) + POLICY[1:] for i in range(501)])
+    audited = audit_table("payments", table(spark, "payments", rows, block_rows=64), policies)
+    reasons = [r["_reason"] for r in audited.collect()]
+    assert (reasons.count("duplicate"), reasons.count("orphan"), reasons.count(None)) == (30, 297, 2673)
+    final = audited._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ShuffledHashJoin(skew=true)" in final
+    assert not any("SortMergeJoin" in line and ("LeftSemi" in line or "_has_policy" in line) for line in final.splitlines())
